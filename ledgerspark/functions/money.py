@@ -41,5 +41,9 @@ def round_even(c: Column, places: int = 2) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Decimal mean of an exact sum, null for a zero count."""
-    return F.try_divide(total.cast("decimal(38,6)"), count.cast("decimal(20,0)"))
+    """Decimal mean of an exact sum, null for a zero count.
+
+    The operand types are chosen so Spark keeps 16 fractional digits in the
+    quotient; a half cent is then still exactly a half when rounded.
+    """
+    return F.try_divide(total.cast("decimal(30,8)"), count.cast("decimal(10,0)"))

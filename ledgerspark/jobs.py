@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import cashflow, ledger_rows, profile
+from ledgerspark.operators import cashflow, forecast, ledger_rows, monthly, profile
 from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.sources.tables import read_table
 
@@ -134,3 +134,76 @@ def approx_amount_quantiles(spark, folder):
 
 def approx_distinct_merchants(spark, folder):
     return profile.approx_distinct_merchants(_t(spark, folder, "ledger"))
+
+
+# -- monthly series, features and forecasts -------------------------------------
+
+def category_flows(spark, folder):
+    return monthly.category_flows(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
+def monthly_category_stats(spark, folder):
+    return monthly.monthly_category_stats(_t(spark, folder, "ledger"),
+                                          _t(spark, folder, "categories"))
+
+
+def rolling_month_stats(spark, folder):
+    return monthly.rolling_month_stats(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
+def forecast_features(spark, folder):
+    return monthly.forecast_features(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
+def trainable_series(spark, folder):
+    return monthly.trainable_series(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
+def standardize_features(spark, folder):
+    return monthly.standardize_features_job(_t(spark, folder, "ledger"),
+                                            _t(spark, folder, "categories"))
+
+
+def forecast_metrics(spark, folder):
+    scored = forecast.stand_in_scored(_t(spark, folder, "ledger"), _t(spark, folder, "categories"),
+                                      trainable_only=True)
+    return forecast.forecast_metrics(scored)
+
+
+def _all_series_scored(spark, folder):
+    return forecast.stand_in_scored(_t(spark, folder, "ledger"), _t(spark, folder, "categories"),
+                                    trainable_only=False)
+
+
+def forecast_category(spark, folder):
+    return forecast.forecast_category(_all_series_scored(spark, folder))
+
+
+def forecast_confidence(spark, folder):
+    return forecast.forecast_confidence(_all_series_scored(spark, folder))
+
+
+def forecast_interval(spark, folder):
+    return forecast.forecast_interval(_all_series_scored(spark, folder))
+
+
+def fallback_forecast(spark, folder):
+    return forecast.fallback_forecast(_t(spark, folder, "ledger"), _t(spark, folder, "app_users"),
+                                      _t(spark, folder, "categories"))
+
+
+def budget_totals(spark, folder):
+    ledger = _t(spark, folder, "ledger")
+    fb = forecast.fallback_forecast(ledger, _t(spark, folder, "app_users"),
+                                    _t(spark, folder, "categories"))
+    return forecast.budget_totals(forecast.with_flat_low_history(fb, ledger))
+
+
+def recent_average_forecast(spark, folder):
+    return forecast.recent_average_forecast(_t(spark, folder, "ledger"))
+
+
+def volume_average_forecast(spark, folder):
+    return forecast.volume_average_forecast(_t(spark, folder, "ledger"),
+                                            _t(spark, folder, "app_users"),
+                                            _t(spark, folder, "categories"))

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerspark import jobs
-from ledgerspark.operators import cashflow, profile
+from ledgerspark.operators import cashflow, forecast, monthly, profile
 from tests.compare import compare, data_dir, duck
 
 CASES = {
@@ -22,6 +22,19 @@ CASES = {
     "size_mix": (jobs.size_mix, profile.SIZE_MIX_SQL),
     "seasonality_profile": (jobs.seasonality_profile, profile.SEASONALITY_PROFILE_SQL),
     "user_profile": (jobs.user_profile, profile.USER_PROFILE_SQL),
+    "category_flows": (jobs.category_flows, monthly.CATEGORY_FLOWS_SQL),
+    "monthly_category_stats": (jobs.monthly_category_stats, monthly.MONTHLY_CATEGORY_STATS_SQL),
+    "rolling_month_stats": (jobs.rolling_month_stats, monthly.ROLLING_MONTH_STATS_SQL),
+    "forecast_features": (jobs.forecast_features, monthly.FORECAST_FEATURES_SQL),
+    "trainable_series": (jobs.trainable_series, monthly.TRAINABLE_SERIES_SQL),
+    "forecast_metrics": (jobs.forecast_metrics, forecast.FORECAST_METRICS_SQL),
+    "forecast_category": (jobs.forecast_category, forecast.FORECAST_CATEGORY_SQL),
+    "forecast_confidence": (jobs.forecast_confidence, forecast.FORECAST_CONFIDENCE_SQL),
+    "forecast_interval": (jobs.forecast_interval, forecast.FORECAST_INTERVAL_SQL),
+    "fallback_forecast": (jobs.fallback_forecast, forecast.FALLBACK_FORECAST_SQL),
+    "budget_totals": (jobs.budget_totals, forecast.BUDGET_TOTALS_SQL),
+    "recent_average_forecast": (jobs.recent_average_forecast, forecast.RECENT_AVERAGE_FORECAST_SQL),
+    "volume_average_forecast": (jobs.volume_average_forecast, forecast.VOLUME_AVERAGE_FORECAST_SQL),
 }
 
 
