@@ -135,16 +135,21 @@ def terms(text: Column, stop_words: list[str] | None = None, bigrams: bool = Tru
 
 
 def term_counts(term_array: Column) -> Column:
-    """array<struct<term, count>> of the distinct terms of a row, with counts.
+    """array<struct<term, count>> of the distinct terms of a row, in term order.
 
-    Counting inside the row keeps it on the row's own executor; an explode
-    followed by a group-by would shuffle every term of every row.
+    The terms are sorted, so each distinct term's count is the distance to
+    where the next one starts. Counting inside the row keeps the work on the
+    row's own executor; an explode followed by a group-by would shuffle every
+    term of every row.
     """
-    distinct = F.array_distinct(term_array)
+    s = F.array_sort(term_array)
+    d = F.array_distinct(s)
+    starts = F.transform(d, lambda t: F.array_position(s, t))
+    n = F.size(s)
     return F.transform(
-        distinct,
-        lambda t: F.struct(
-            t.alias("term"),
-            F.size(F.filter(term_array, lambda x: x == t)).cast("int").alias("count"),
+        starts,
+        lambda start, i: F.struct(
+            F.element_at(d, i + 1).alias("term"),
+            (F.coalesce(F.try_element_at(starts, i + 2), n + 1) - start).cast("int").alias("count"),
         ),
     )

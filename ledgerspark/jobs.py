@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import cashflow, forecast, ledger_rows, monthly, profile
+from ledgerspark.operators import (categorizer, cashflow, corpus, forecast, ledger_rows, monthly,
+                                  profile, tfidf)
+from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.sources.tables import read_table
 
@@ -207,3 +209,74 @@ def volume_average_forecast(spark, folder):
     return forecast.volume_average_forecast(_t(spark, folder, "ledger"),
                                             _t(spark, folder, "app_users"),
                                             _t(spark, folder, "categories"))
+
+
+# -- categoriser --------------------------------------------------------------
+
+def _corpus(spark, folder):
+    return corpus.training_corpus(_t(spark, folder, "labelled_phrases"), _t(spark, folder, "ledger"))
+
+
+def _training_table(spark, folder):
+    return categorizer.training_table(_t(spark, folder, "labelled_phrases"),
+                                      _t(spark, folder, "ledger"))
+
+
+def training_corpus(spark, folder):
+    return _corpus(spark, folder)
+
+
+def label_distribution(spark, folder):
+    return corpus.label_distribution(_corpus(spark, folder))
+
+
+def drop_rare_classes(spark, folder):
+    return corpus.drop_rare_classes(_corpus(spark, folder))
+
+
+def tokenize_descriptions(spark, folder):
+    cleaned = ledger_rows.clean_descriptions(_t(spark, folder, "ledger"))
+    return tfidf.tokenize(cleaned, ["id"])
+
+
+def tfidf_vocabulary(spark, folder):
+    docs = tfidf.with_term_counts(_training_table(spark, folder))
+    return tfidf.fit_vocabulary(docs)
+
+
+def tfidf_vectors(spark, folder):
+    docs = tfidf.with_term_counts(_training_table(spark, folder))
+    return tfidf.vectors(docs, tfidf.fit_vocabulary(docs), corpus.DOC)
+
+
+def stratified_split(spark, folder):
+    split = corpus.stratified_split(_training_table(spark, folder))
+    return split.select("source", "row_id", "category", "split")
+
+
+def train_naive_bayes(spark, folder):
+    model = nb.fit(_training_table(spark, folder))
+    return model.parameters().drop("_model")
+
+
+def categorize_descriptions(spark, folder):
+    model = nb.fit(_training_table(spark, folder))
+    return categorizer.categorize(_t(spark, folder, "ledger"), model)
+
+
+def classification_report(spark, folder):
+    return categorizer.classification_report(_training_table(spark, folder))
+
+
+def cross_validate(spark, folder):
+    return categorizer.cross_validate(_training_table(spark, folder))
+
+
+def evaluate_categorizer(spark, folder):
+    return categorizer.evaluate_categorizer(_t(spark, folder, "labelled_phrases"),
+                                            _t(spark, folder, "ledger"))
+
+
+def keyword_categorize(spark, folder):
+    return categorizer.keyword_categorize(_t(spark, folder, "ledger"),
+                                          categorizer.keyword_model(spark))
