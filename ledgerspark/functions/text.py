@@ -6,9 +6,11 @@ code generation on the executors; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.arrays import let
+
 # Characters Python's str.isspace() treats as white space, as a Java regex
 # class. Java's own \s knows only the ASCII ones.
 WHITESPACE_CLASS = (
@@ -117,39 +119,44 @@ def _stop_filter(tokens: Column, stop_words: list[str] | None) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
 
 
-def terms(text: Column, stop_words: list[str] | None = None, bigrams: bool = True,
-          pattern: str = LETTER_WORD) -> Column:
-    """Terms of a text, in order: tokens minus stop words, then adjacent pairs.
-
-    ``text`` must already be lower-cased (and accent-folded where wanted).
-    """
-    tokens = _stop_filter(F.regexp_extract_all(F.coalesce(text, F.lit("")),
-                                               F.lit(pattern), 0), stop_words)
-    if not bigrams:
-        return tokens
-    n = F.size(tokens)
-    pairs = F.zip_with(F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))),
-                       F.slice(tokens, 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(n >= 2, F.concat(tokens, pairs)).otherwise(tokens)
-
+def with_term_counts(df: DataFrame, text: str, out: str = "tc",
+                     stop_words: list[str] | None = None, bigrams: bool = True,
+                     pattern: str = LETTER_WORD) -> DataFrame:
+    """Add ``out``: array<struct<term, count>> of the distinct terms of ``text``.
 
-def term_counts(term_array: Column) -> Column:
-    """array<struct<term, count>> of the distinct terms of a row, in term order.
+    Terms are the tokens matching ``pattern`` minus stop words, then each
+    pair of adjacent remaining tokens joined by a space. ``text`` must already
+    be lower-cased (and accent-folded where wanted).
 
-    The terms are sorted, so each distinct term's count is the distance to
-    where the next one starts. Counting inside the row keeps the work on the
-    row's own executor; an explode followed by a group-by would shuffle every
-    term of every row.
+    Each intermediate array is bound once with :func:`let`, so no stage is
+    re-evaluated per element of a later one. Counting inside the row keeps
+    the work on the row's own executor; an explode followed by a group-by
+    would shuffle every term of every row.
+    """
+    tok = _stop_filter(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")),
+                                            F.lit(pattern), 0), stop_words)
+    if bigrams:
+        def with_pairs(t):
+            k = F.greatest(F.size(t) - 1, F.lit(0))
+            pairs = F.zip_with(F.slice(t, 1, k), F.slice(t, 2, k),
+                               lambda a, b: F.concat(a, F.lit(" "), b))
+            return F.concat(t, pairs)
+        tok = let(tok, with_pairs)
+    staged = df.withColumn("_tok", tok)
+    counts = let(F.array_sort("_tok"), lambda s: F.transform(
+        F.array_distinct(s),
+        lambda term: F.struct(term.alias("term"),
+                              F.size(F.filter(s, lambda x: x == term)).cast("int").alias("count"))))
+    return staged.withColumn(out, counts).drop("_tok")
+
+
+def explode_terms(tc: Column) -> Column:
+    """Explode a term-count array into one ``x`` struct per term.
+
+    ``explode_outer`` rather than ``explode``: for ``explode`` the optimizer
+    infers a ``size(tc) > 0`` filter and pushes it below the projections
+    that stage the term arrays, inlining the whole text pipeline (with every
+    repeated reference) into the scan filter. Callers drop the null row that
+    an empty array gives.
     """
-    s = F.array_sort(term_array)
-    d = F.array_distinct(s)
-    starts = F.transform(d, lambda t: F.array_position(s, t))
-    n = F.size(s)
-    return F.transform(
-        starts,
-        lambda start, i: F.struct(
-            F.element_at(d, i + 1).alias("term"),
-            (F.coalesce(F.try_element_at(starts, i + 2), n + 1) - start).cast("int").alias("count"),
-        ),
-    )
+    return F.explode_outer(tc).alias("x")

@@ -23,6 +23,7 @@ from ledgerspark.operators.corpus import (DOC, assign_folds, drop_rare_classes,
 from ledgerspark.operators.ledger_rows import labelled_rows
 from ledgerspark.operators.tfidf import TermSettings
 from ledgerspark.schema import OTHER
+from ledgerspark.session import materialize
 
 ALTERNATIVES = T.ArrayType(T.StructType([
     T.StructField("category", T.StringType()),
@@ -142,16 +143,16 @@ def report(pairs: DataFrame, label: str = "label", prediction: str = "prediction
         (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
         (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"))
+    def row(name, precision, recall, f1):
+        return F.struct(F.lit(name).alias("label"), F.col("n").alias("support"),
+                        F.col("n").alias("predicted"), F.col("c").alias("correct"),
+                        precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1"))
+
     summary = tot.select(F.explode(F.array(
-        F.struct(F.lit("macro avg").alias("label"), F.col("n").alias("support"),
-                 F.col("n").alias("predicted"), F.col("c").alias("correct"),
-                 F.col("mp").alias("precision"), F.col("mr").alias("recall"),
-                 F.col("mf").alias("f1")),
-        F.struct(F.lit("weighted avg"), F.col("n"), F.col("n"), F.col("c"),
-                 F.col("wp"), F.col("wr"), F.col("wf")),
-        F.struct(F.lit("accuracy"), F.col("n"), F.col("n"), F.col("c"),
-                 F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 (F.col("c") / F.col("n")).cast("double")),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf")),
+        row("accuracy", F.lit(None), F.lit(None), F.col("c") / F.col("n")),
     )).alias("s")).select("s.*")
     return per.select("label", "support", "predicted", "correct", "precision", "recall",
                       "f1").unionByName(summary.select(
@@ -162,7 +163,7 @@ def report(pairs: DataFrame, label: str = "label", prediction: str = "prediction
 
 def holdout_predictions(table: DataFrame, seed: int = 42) -> DataFrame:
     """Split, fit on the train rows, predict the test rows: (source, row_id, label, prediction, confidence)."""
-    split = stratified_split(table, seed=seed)
+    split = materialize(stratified_split(table, seed=seed))
     model = nb.fit(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     pred = nb.predict(model, test, DOC).select(*DOC, F.col("category").alias("prediction"),
@@ -182,6 +183,7 @@ def cross_validate(table: DataFrame, max_folds: int = 5, seed: int = 42) -> Data
     other folds and ``fold`` is a model key through vocabulary, fit and
     scoring.
     """
+    table = materialize(table)
     n = table.count()
     k = min(max_folds, n // 10)
     if k < 2:
@@ -191,7 +193,7 @@ def cross_validate(table: DataFrame, max_folds: int = 5, seed: int = 42) -> Data
                         .alias("accuracy"))
         return acc.select(F.lit(0).alias("fold"), "n_rows", "accuracy",
                           F.col("accuracy").alias("cv_mean"), F.lit(0.0).alias("cv_std"))
-    folded = assign_folds(table, k)
+    folded = materialize(assign_folds(table, k))
     train = folded.withColumn("model_fold", F.explode(
         F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))))
     model = nb.fit(train, keys=["model_fold"])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerspark.functions.text import LETTER_WORD, term_counts, terms
+from ledgerspark.functions import text as text_fn
+from ledgerspark.functions.text import LETTER_WORD, explode_terms
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,10 @@ class TermSettings:
     pattern: str = LETTER_WORD
     extra: dict = field(default_factory=dict)
 
-    def term_array(self, text):
+    def add_terms(self, df: DataFrame, text: str, out: str = "tc") -> DataFrame:
         sw = None if self.stop_words is None else list(self.stop_words)
-        return terms(text, stop_words=sw, bigrams=self.bigrams, pattern=self.pattern)
+        return text_fn.with_term_counts(df, text, out, stop_words=sw, bigrams=self.bigrams,
+                                        pattern=self.pattern)
 
 
 DEFAULT_TERMS = TermSettings()
@@ -39,14 +41,14 @@ DEFAULT_TERMS = TermSettings()
 def with_term_counts(df: DataFrame, text: str = "description_clean",
                      settings: TermSettings = DEFAULT_TERMS) -> DataFrame:
     """Add ``tc``: array<struct<term, count>> of the row's distinct terms."""
-    return df.withColumn("tc", term_counts(settings.term_array(F.col(text))))
+    return settings.add_terms(df, text)
 
 
 def tokenize(df: DataFrame, id_cols: Sequence[str], text: str = "description_clean",
              settings: TermSettings = DEFAULT_TERMS) -> DataFrame:
     """One row per (id, term) with the term's count in the row."""
     t = with_term_counts(df, text, settings)
-    return (t.select(*id_cols, F.explode("tc").alias("x"))
+    return (t.select(*id_cols, explode_terms(F.col("tc"))).where(F.col("x").isNotNull())
             .select(*id_cols, F.col("x.term").alias("term"), F.col("x.count").alias("count")))
 
 
@@ -77,7 +79,7 @@ def fit_vocabulary(docs: DataFrame, keys: Sequence[str] = (),
     if single:
         docs, keys = docs.withColumn("_model", F.lit(0)), ["_model"]
     n = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ex = docs.select(*keys, F.explode("tc").alias("x"))
+    ex = docs.select(*keys, explode_terms(F.col("tc"))).where(F.col("x").isNotNull())
     stats = ex.groupBy(*keys, F.col("x.term").alias("term")).agg(
         F.count(F.lit(1)).alias("df"), F.sum("x.count").cast("bigint").alias("total"))
     stats = stats.join(n, keys)
@@ -95,7 +97,8 @@ def vectors(docs: DataFrame, vocab: DataFrame, doc_cols: Sequence[str],
             keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """(keys, doc, carry..., term, weight): count x idf over vocabulary terms, unit length."""
     keys = list(keys)
-    ex = docs.select(*keys, *doc_cols, *carry, F.explode("tc").alias("x"))
+    ex = (docs.select(*keys, *doc_cols, *carry, explode_terms(F.col("tc")))
+          .where(F.col("x").isNotNull()))
     ex = ex.select(*keys, *doc_cols, *carry, F.col("x.term").alias("term"),
                    F.col("x.count").alias("count"))
     v = ex.join(vocab.select(*keys, "term", "idf"), [*keys, "term"])

@@ -8,9 +8,10 @@ by every executor, so a lost executor never takes written state with it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,19 +50,44 @@ def build_session(
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured."""
-    value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not value:
+    return ensure_checkpoint_dir(spark).rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session's context, set from the configuration.
+
+    ``spark.checkpoint.dir`` names the cluster's shared folder. Only a local
+    session without one gets a fresh folder of its own, since every executor
+    of a local session shares the machine's disk.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured:
         try:
-            value = spark.conf.get(CHECKPOINT_CONF)
+            configured = spark.conf.get(CHECKPOINT_CONF)
         except Exception:
-            value = None
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs that write tables need a shared folder"
-        )
-    return value.rstrip("/")
+            configured = None
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; it must name a shared folder")
+        configured = tempfile.mkdtemp(prefix="ledgerspark-checkpoint-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    Used for small fitted tables (models, splits, quotas) that later stages
+    read many times: without it every reference re-plans and re-runs the
+    whole training lineage. The files live in the shared folder, so losing
+    an executor loses nothing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:

@@ -3,39 +3,11 @@
 import pytest
 
 from ledgerspark import jobs
-from ledgerspark.operators import cashflow, forecast, monthly, profile
+from ledgerspark.oracle import reference_sql
 from tests.compare import compare, data_dir, duck
 
-CASES = {
-    "cashflow_summary": (jobs.cashflow_summary, cashflow.CASHFLOW_SUMMARY_SQL),
-    "category_breakdown": (jobs.category_breakdown, cashflow.CATEGORY_BREAKDOWN_SQL),
-    "category_confidence": (jobs.category_confidence, cashflow.CATEGORY_CONFIDENCE_SQL),
-    "top_category": (jobs.top_category, cashflow.TOP_CATEGORY_SQL),
-    "monthly_spending": (jobs.monthly_spending, cashflow.MONTHLY_SPENDING_SQL),
-    "monthly_cashflow": (jobs.monthly_cashflow, cashflow.MONTHLY_CASHFLOW_SQL),
-    "spending_trends": (jobs.spending_trends, cashflow.SPENDING_TRENDS_SQL),
-    "category_grid": (jobs.category_grid, cashflow.CATEGORY_GRID_SQL),
-    "budget_vs_actual": (jobs.budget_vs_actual, cashflow.BUDGET_VS_ACTUAL_SQL),
-    "amount_profile": (jobs.amount_profile, profile.AMOUNT_PROFILE_SQL),
-    "category_mix": (jobs.category_mix, profile.CATEGORY_MIX_SQL),
-    "activity_profile": (jobs.activity_profile, profile.ACTIVITY_PROFILE_SQL),
-    "size_mix": (jobs.size_mix, profile.SIZE_MIX_SQL),
-    "seasonality_profile": (jobs.seasonality_profile, profile.SEASONALITY_PROFILE_SQL),
-    "user_profile": (jobs.user_profile, profile.USER_PROFILE_SQL),
-    "category_flows": (jobs.category_flows, monthly.CATEGORY_FLOWS_SQL),
-    "monthly_category_stats": (jobs.monthly_category_stats, monthly.MONTHLY_CATEGORY_STATS_SQL),
-    "rolling_month_stats": (jobs.rolling_month_stats, monthly.ROLLING_MONTH_STATS_SQL),
-    "forecast_features": (jobs.forecast_features, monthly.FORECAST_FEATURES_SQL),
-    "trainable_series": (jobs.trainable_series, monthly.TRAINABLE_SERIES_SQL),
-    "forecast_metrics": (jobs.forecast_metrics, forecast.FORECAST_METRICS_SQL),
-    "forecast_category": (jobs.forecast_category, forecast.FORECAST_CATEGORY_SQL),
-    "forecast_confidence": (jobs.forecast_confidence, forecast.FORECAST_CONFIDENCE_SQL),
-    "forecast_interval": (jobs.forecast_interval, forecast.FORECAST_INTERVAL_SQL),
-    "fallback_forecast": (jobs.fallback_forecast, forecast.FALLBACK_FORECAST_SQL),
-    "budget_totals": (jobs.budget_totals, forecast.BUDGET_TOTALS_SQL),
-    "recent_average_forecast": (jobs.recent_average_forecast, forecast.RECENT_AVERAGE_FORECAST_SQL),
-    "volume_average_forecast": (jobs.volume_average_forecast, forecast.VOLUME_AVERAGE_FORECAST_SQL),
-}
+SQL = reference_sql()
+CASES = {name: (getattr(jobs, name), sql) for name, sql in SQL.items()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
