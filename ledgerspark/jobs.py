@@ -7,13 +7,21 @@ DataFrame functions and can be used on any DataFrame with the same columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerspark import schema as S
 
-from ledgerspark.operators import (categorizer, cashflow, corpus, forecast, ledger_rows, monthly,
-                                  profile, tfidf)
+from ledgerspark.operators import (categorizer, cashflow, corpus, forecast, ingest, ledger_rows,
+                                  monthly, profile, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
-from ledgerspark.sources.tables import read_table
+from ledgerspark.plans import ingest as ingest_plan
+from ledgerspark.session import materialize, work_dir
+from ledgerspark.sources.tables import read_table, stream_path
+from ledgerspark.streaming import ledger_streams
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -280,3 +288,99 @@ def evaluate_categorizer(spark, folder):
 def keyword_categorize(spark, folder):
     return categorizer.keyword_categorize(_t(spark, folder, "ledger"),
                                           categorizer.keyword_model(spark))
+
+
+# -- intake, registration, export and the training log ---------------------------
+
+def validate_transactions(spark, folder):
+    return ingest.validate_transactions(_t(spark, folder, "postings_raw"))
+
+
+def reject_reason_counts(spark, folder):
+    return ingest.reject_reason_counts(_t(spark, folder, "postings_raw"))
+
+
+def history_union(spark, folder):
+    return ingest.history_union(_t(spark, folder, "ledger"), _t(spark, folder, "postings_raw"))
+
+
+def append_ledger(spark, folder, target=None):
+    """Append accepted new records to a ledger part under ``target``; return the whole ledger."""
+    ledger = _t(spark, folder, "ledger")
+    target = target or work_dir(spark, "append_ledger")
+    part = os.path.join(target, "ledger_append")
+    rows = ingest.append_rows(_t(spark, folder, "postings_raw"), ledger)
+    ingest_plan.append_once(rows.select(*S.LEDGER.fieldNames()), part, "id")
+    appended = spark.read.schema(S.LEDGER).parquet(part) if ingest_plan._exists(spark, part) \
+        else spark.createDataFrame([], S.LEDGER)
+    return ledger.unionByName(appended)
+
+
+def ingest_postings(spark, folder, target=None):
+    return ingest_plan.run_ingest(spark, _t(spark, folder, "postings_raw"),
+                                  _t(spark, folder, "ledger"),
+                                  _t(spark, folder, "labelled_phrases"),
+                                  target or work_dir(spark, "ingest_postings"))
+
+
+def register_users(spark, folder, target=None):
+    """Winning registration requests; new user rows and rejects go under ``target``."""
+    signups, users = _t(spark, folder, "signups"), _t(spark, folder, "app_users")
+    target = target or work_dir(spark, "register_users")
+    outcomes = materialize(ingest.registration_outcomes(signups, users))
+    winners = (outcomes.where(F.col("reject_reason").isNull())
+               .select("signup_id", F.col("email_norm").alias("email"), "requested_at"))
+    ingest.new_user_rows(winners, users).write.mode("overwrite").parquet(
+        os.path.join(target, "app_users_new"))
+    (outcomes.where(F.col("reject_reason").isNotNull())
+     .write.mode("overwrite").parquet(os.path.join(target, "rejected_signups")))
+    return winners
+
+
+def export_json(spark, folder, target=None):
+    """Ledger rows as JSON lines written under ``target``; returns (id, json)."""
+    out = ingest.export_json(_t(spark, folder, "ledger"))
+    path = os.path.join(target or work_dir(spark, "export_json"), "ledger_json")
+    out.write.mode("overwrite").parquet(path + "_keyed")
+    keyed = spark.read.parquet(path + "_keyed")
+    keyed.select("json").write.mode("overwrite").text(path)
+    return keyed
+
+
+def model_status(spark, folder):
+    return ingest.model_status(_t(spark, folder, "training_runs"))
+
+
+def backfill_categories(spark, folder, target=None):
+    """Score unlabelled ledger rows and write the updated ledger under ``target``."""
+    ledger = _t(spark, folder, "ledger")
+    model = nb.fit(_training_table(spark, folder))
+    fills = materialize(categorizer.backfill(ledger, model))
+    path = os.path.join(target or work_dir(spark, "backfill_categories"), "ledger")
+    categorizer.apply_backfill(ledger, fills).write.mode("overwrite").parquet(path)
+    return fills
+
+
+# -- streams -------------------------------------------------------------------
+
+def _stream_summary(spark, folder, kind, target):
+    return ledger_streams.run_summary(spark, kind, stream_path(folder, "ledger"),
+                                      target or work_dir(spark, f"stream_{kind}"))
+
+
+def stream_category_totals(spark, folder, target=None):
+    return _stream_summary(spark, folder, "category_totals", target)
+
+
+def stream_cashflow_summary(spark, folder, target=None):
+    return _stream_summary(spark, folder, "cashflow", target)
+
+
+def stream_monthly_spending(spark, folder, target=None):
+    return _stream_summary(spark, folder, "monthly_spending", target)
+
+
+def stream_ingest_postings(spark, folder, target=None):
+    return ledger_streams.run_ingest_stream(
+        spark, stream_path(folder, "postings_raw"), _t(spark, folder, "ledger"),
+        _t(spark, folder, "labelled_phrases"), target or work_dir(spark, "stream_ingest_postings"))

@@ -7,7 +7,7 @@ the same Parquet files and compares the rows.
 
 from __future__ import annotations
 
-from ledgerspark.operators import cashflow, forecast, monthly, profile
+from ledgerspark.operators import cashflow, forecast, ingest, monthly, profile
 
 
 def reference_sql() -> dict[str, str]:
@@ -40,4 +40,6 @@ def reference_sql() -> dict[str, str]:
         "budget_totals": forecast.BUDGET_TOTALS_SQL,
         "recent_average_forecast": forecast.RECENT_AVERAGE_FORECAST_SQL,
         "volume_average_forecast": forecast.VOLUME_AVERAGE_FORECAST_SQL,
+        "model_status": ingest.MODEL_STATUS_SQL,
+        "register_users": ingest.REGISTER_USERS_SQL,
     }

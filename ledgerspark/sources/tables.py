@@ -20,6 +20,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path for reading table ``name`` as a stream.
+
+    A file stream source needs a folder or a glob; a one-letter character
+    class turns the table's path into a glob that matches exactly it,
+    whether it is a single file or a folder of parts.
+    """
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read one stored table with its declared schema."""

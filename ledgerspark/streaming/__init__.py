@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep ledger summaries and intake current."""
