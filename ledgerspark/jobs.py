@@ -7,6 +7,7 @@ DataFrame functions and can be used on any DataFrame with the same columns.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from ledgerspark.operators import (categorizer, cashflow, corpus, forecast, inge
                                   monthly, profile, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
+from ledgerspark.plans import budget
 from ledgerspark.plans import ingest as ingest_plan
 from ledgerspark.session import materialize, work_dir
 from ledgerspark.sources.tables import read_table, stream_path
@@ -384,3 +386,46 @@ def stream_ingest_postings(spark, folder, target=None):
     return ledger_streams.run_ingest_stream(
         spark, stream_path(folder, "postings_raw"), _t(spark, folder, "ledger"),
         _t(spark, folder, "labelled_phrases"), target or work_dir(spark, "stream_ingest_postings"))
+
+
+# -- learned forecasters and budgets --------------------------------------------
+
+def train_forest_forecaster(spark, folder, target=None):
+    """Fit and save the per-category forests; report their in-sample fit."""
+    model = budget.train_forest(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+    model.save(target or work_dir(spark, "train_forest_forecaster"))
+    return budget.forest_fit_report(model)
+
+
+def train_linear_forecaster(spark, folder, target=None):
+    """Fit and save the per-category least-squares forecasters; return the coefficients."""
+    coef, scaling = budget.train_linear(_t(spark, folder, "ledger"),
+                                        _t(spark, folder, "categories"))
+    path = target or work_dir(spark, "train_linear_forecaster")
+    coef = materialize(coef)
+    coef.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
+    scaling.write.mode("overwrite").parquet(os.path.join(path, "scaling"))
+    return coef
+
+
+def _forecasts(spark, folder):
+    ledger, cats = _t(spark, folder, "ledger"), _t(spark, folder, "categories")
+    model = budget.train_forest(ledger, cats)
+    return budget.forecast_all_categories(ledger, _t(spark, folder, "app_users"), cats, model)
+
+
+def forecast_all_categories(spark, folder):
+    return _forecasts(spark, folder)
+
+
+def store_budget_forecasts(spark, folder, target=None, year=2026, month=1):
+    return budget.store_budget_forecasts(
+        spark, _t(spark, folder, "budgets"), materialize(_forecasts(spark, folder)),
+        _t(spark, folder, "categories"), target or work_dir(spark, "store_budget_forecasts"),
+        dt.date(year, month, 1))
+
+
+def insights_report(spark, folder):
+    ledger, cats = _t(spark, folder, "ledger"), _t(spark, folder, "categories")
+    model = budget.train_forest(ledger, cats)
+    return budget.insights_report(ledger, _t(spark, folder, "app_users"), cats, model)
