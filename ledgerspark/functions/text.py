@@ -119,35 +119,47 @@ def _stop_filter(tokens: Column, stop_words: list[str] | None) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
 
 
+def term_array(text: Column, stop_words: list[str] | None = None, bigrams: bool = True,
+               pattern: str = LETTER_WORD) -> Column:
+    """Terms of ``text`` in order: tokens matching ``pattern`` minus stop words,
+    then each pair of adjacent remaining tokens joined by a space.
+
+    ``text`` must already be lower-cased (and accent-folded where wanted).
+    """
+    tok = _stop_filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0),
+                       stop_words)
+    if not bigrams:
+        return tok
+
+    def with_pairs(t):
+        k = F.greatest(F.size(t) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(t, 1, k), F.slice(t, 2, k),
+                           lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(t, pairs)
+    return let(tok, with_pairs)
+
+
+def with_term_array(df: DataFrame, text: str, out: str, **settings) -> DataFrame:
+    """Add ``out``: the term array of column ``text`` (see :func:`term_array`)."""
+    return df.withColumn(out, term_array(F.col(text), **settings))
+
+
 def with_term_counts(df: DataFrame, text: str, out: str = "tc",
                      stop_words: list[str] | None = None, bigrams: bool = True,
                      pattern: str = LETTER_WORD) -> DataFrame:
     """Add ``out``: array<struct<term, count>> of the distinct terms of ``text``.
 
-    Terms are the tokens matching ``pattern`` minus stop words, then each
-    pair of adjacent remaining tokens joined by a space. ``text`` must already
-    be lower-cased (and accent-folded where wanted).
-
     Each intermediate array is bound once with :func:`let`, so no stage is
     re-evaluated per element of a later one. Counting inside the row keeps
     the work on the row's own executor; an explode followed by a group-by
     would shuffle every term of every row.
     """
-    tok = _stop_filter(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")),
-                                            F.lit(pattern), 0), stop_words)
-    if bigrams:
-        def with_pairs(t):
-            k = F.greatest(F.size(t) - 1, F.lit(0))
-            pairs = F.zip_with(F.slice(t, 1, k), F.slice(t, 2, k),
-                               lambda a, b: F.concat(a, F.lit(" "), b))
-            return F.concat(t, pairs)
-        tok = let(tok, with_pairs)
-    staged = df.withColumn("_tok", tok)
-    counts = let(F.array_sort("_tok"), lambda s: F.transform(
+    terms = term_array(F.col(text), stop_words, bigrams, pattern)
+    counts = let(F.array_sort(terms), lambda s: F.transform(
         F.array_distinct(s),
         lambda term: F.struct(term.alias("term"),
                               F.size(F.filter(s, lambda x: x == term)).cast("int").alias("count"))))
-    return staged.withColumn(out, counts).drop("_tok")
+    return df.withColumn(out, counts)
 
 
 def explode_terms(tc: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 
-from ledgerspark.operators import (categorizer, cashflow, corpus, forecast, ingest, ledger_rows,
+from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, ingest,
+                                  ledger_rows,
                                   monthly, profile, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
@@ -429,3 +430,31 @@ def insights_report(spark, folder):
     ledger, cats = _t(spark, folder, "ledger"), _t(spark, folder, "categories")
     model = budget.train_forest(ledger, cats)
     return budget.insights_report(ledger, _t(spark, folder, "app_users"), cats, model)
+
+
+# -- other categorisers ------------------------------------------------------------
+
+def _split_parts(spark, folder):
+    split = materialize(corpus.stratified_split(_training_table(spark, folder)))
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def _holdout(model, test):
+    return model.predict(test).select("source", "row_id", F.col("category").alias("label"),
+                                      "prediction", "confidence")
+
+
+def train_logistic(spark, folder):
+    train, test = _split_parts(spark, folder)
+    return _holdout(classifiers.fit_logistic(train), test)
+
+
+def train_forest_classifier(spark, folder):
+    train, test = _split_parts(spark, folder)
+    return _holdout(classifiers.fit_forest(train), test)
+
+
+def top_terms(spark, folder, top_n=20):
+    train, _ = _split_parts(spark, folder)
+    return (classifiers.top_terms(classifiers.fit_logistic(train), top_n)
+            .unionByName(classifiers.top_terms(classifiers.fit_forest(train), top_n)))
