@@ -22,7 +22,9 @@ from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.plans import budget
 from ledgerspark.plans import ingest as ingest_plan
+from ledgerspark.plans import training
 from ledgerspark.session import materialize, work_dir
+from ledgerspark.sources import synthetic
 from ledgerspark.sources.tables import read_table, stream_path
 from ledgerspark.streaming import ledger_streams
 
@@ -458,3 +460,45 @@ def top_terms(spark, folder, top_n=20):
     train, _ = _split_parts(spark, folder)
     return (classifiers.top_terms(classifiers.fit_logistic(train), top_n)
             .unionByName(classifiers.top_terms(classifiers.fit_forest(train), top_n)))
+
+
+# -- training, model store and the cold-start ledger ----------------------------------
+
+def _runs_path(target):
+    return os.path.join(target, "training_runs")
+
+
+def retrain_categorizer(spark, folder, target=None):
+    target = target or work_dir(spark, "retrain_categorizer")
+    return training.retrain_categorizer(
+        _t(spark, folder, "labelled_phrases"), _t(spark, folder, "ledger"),
+        _t(spark, folder, "app_users"), os.path.join(target, "models"), _runs_path(target))
+
+
+def retrain_forecaster(spark, folder, target=None, previous=None):
+    target = target or work_dir(spark, "retrain_forecaster")
+    return training.retrain_forecaster(
+        _t(spark, folder, "ledger"), _t(spark, folder, "app_users"),
+        _t(spark, folder, "categories"), os.path.join(target, "models"), _runs_path(target),
+        previous)
+
+
+def train_all_models(spark, folder, target=None, categorizer_type="naive_bayes",
+                     forecaster_type="random_forest"):
+    target = target or work_dir(spark, "train_all_models")
+    return training.train_all_models(
+        _t(spark, folder, "labelled_phrases"), _t(spark, folder, "ledger"),
+        _t(spark, folder, "categories"), _t(spark, folder, "training_runs"),
+        os.path.join(target, "models"), _runs_path(target), categorizer_type, forecaster_type)
+
+
+def model_store(spark, folder, target=None):
+    return training.model_store(
+        _t(spark, folder, "labelled_phrases"), _t(spark, folder, "ledger"),
+        _t(spark, folder, "categories"), target or work_dir(spark, "model_store"))
+
+
+def synthetic_ledger(spark, folder, months=24, seed=42):
+    names = [c[1] for c in cashflow.category_list(_t(spark, folder, "categories"))]
+    return synthetic.synthetic_ledger(_t(spark, folder, "app_users"), names, months=months,
+                                      seed=seed)
