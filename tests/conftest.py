@@ -14,7 +14,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerspark-test-")
     session = build_session("local[*]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": scratch,
-                                   "spark.driver.memory": "4g"})
+                                   "spark.driver.memory": "4g",
+                                   "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(scratch)
