@@ -259,7 +259,7 @@ def tfidf_vocabulary(spark, folder):
 
 def tfidf_vectors(spark, folder):
     docs = tfidf.with_term_counts(_training_table(spark, folder))
-    return tfidf.vectors(docs, tfidf.fit_vocabulary(docs), corpus.DOC)
+    return tfidf.vectors(docs, tfidf.fit_vocabulary(docs), corpus.DOC, broadcast_vocab=True)
 
 
 def stratified_split(spark, folder):

@@ -75,24 +75,28 @@ def categorize(ledger: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
 
     Blank descriptions give Other / 0.0 and text that cleans to nothing gives
     Other / 0.5, each with an error; other rows are scored once per distinct
-    cleaned text.
+    cleaned text. The ledger is read twice, once for its distinct texts and
+    once to join the scores back; no filter sits between the scan and the
+    cleaning, so each read cleans every row once.
     """
     rows = ledger.select("id", is_blank(F.col("description")).alias("_blank"),
                          clean_description(F.col("description")).alias("description_clean"))
-    ok = ~F.col("_blank") & (F.col("description_clean") != "")
-    texts = rows.where(ok).select("description_clean").distinct()
+    texts = rows.select("description_clean").distinct()
     scored = nb.predict(model, texts, ["description_clean"]).select(
-        "description_clean", "category", "confidence", "alternatives")
-    good = (rows.where(ok).join(scored, "description_clean")
-            .select("id", "category", "confidence", "alternatives", "description_clean",
-                    F.lit(None).cast("string").alias("error")))
-    guard = rows.where(~ok).select(
-        "id", F.lit(OTHER).alias("category"),
-        F.when(F.col("_blank"), 0.0).otherwise(0.5).alias("confidence"),
-        F.array().cast(ALTERNATIVES).alias("alternatives"), "description_clean",
-        F.when(F.col("_blank"), "empty description").otherwise("empty after cleaning")
+        "description_clean", F.col("category").alias("_c"), F.col("confidence").alias("_p"),
+        F.col("alternatives").alias("_a"))
+    j = rows.join(scored, "description_clean")
+    blank, empty = F.col("_blank"), F.col("description_clean") == ""
+    guard = blank | empty
+    return j.select(
+        "id",
+        F.when(guard, F.lit(OTHER)).otherwise(F.col("_c")).alias("category"),
+        F.when(blank, F.lit(0.0)).when(empty, F.lit(0.5)).otherwise(F.col("_p"))
+        .alias("confidence"),
+        F.when(guard, F.array().cast(ALTERNATIVES)).otherwise(F.col("_a")).alias("alternatives"),
+        "description_clean",
+        F.when(blank, F.lit("empty description")).when(empty, F.lit("empty after cleaning"))
         .alias("error"))
-    return good.unionByName(guard)
 
 
 def backfill_targets(ledger: DataFrame) -> DataFrame:

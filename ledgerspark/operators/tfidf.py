@@ -94,9 +94,16 @@ def fit_vocabulary(docs: DataFrame, keys: Sequence[str] = (),
 
 
 def vectors(docs: DataFrame, vocab: DataFrame, doc_cols: Sequence[str],
-            keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """(keys, doc, carry..., term, weight): count x idf over vocabulary terms, unit length."""
+            keys: Sequence[str] = (), carry: Sequence[str] = (),
+            broadcast_vocab: bool = False) -> DataFrame:
+    """(keys, doc, carry..., term, weight): count x idf over vocabulary terms, unit length.
+
+    Pass ``broadcast_vocab`` only when the vocabulary has a size cap (it then
+    holds at most cap terms per model key), so the term lookup needs no shuffle.
+    """
     keys = list(keys)
+    if broadcast_vocab:
+        vocab = F.broadcast(vocab)
     ex = (docs.select(*keys, *doc_cols, *carry, explode_terms(F.col("tc")))
           .where(F.col("x").isNotNull()))
     ex = ex.select(*keys, *doc_cols, *carry, F.col("x.term").alias("term"),
