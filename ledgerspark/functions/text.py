@@ -115,8 +115,9 @@ def _stop_filter(tokens: Column, stop_words: list[str] | None) -> Column:
     words = ENGLISH_STOP_WORDS if stop_words is None else stop_words
     if not words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    # A literal list this long becomes a hash-set lookup (InSet), not a scan.
+    stop = sorted(set(words))
+    return F.filter(tokens, lambda t: ~t.isin(*stop))
 
 
 def term_array(text: Column, stop_words: list[str] | None = None, bigrams: bool = True,
