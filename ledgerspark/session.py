@@ -94,3 +94,9 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(shared_dir(spark), "ledgerspark", job, run_id)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
