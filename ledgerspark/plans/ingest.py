@@ -9,6 +9,7 @@ shuffle of ids only. The categoriser is a small fitted table (at most
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,16 @@ def append_once(df: DataFrame, path: str, key: str) -> int:
     if _exists(spark, path):
         held = spark.read.parquet(path).select(key)
         df = df.join(held, key, "left_anti")
-    staged = path.rstrip("/") + f".staging-{os.getpid()}-{id(df)}"
+    staged = path.rstrip("/") + f".staging-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
     n = rows.count()
     if n:
         rows.write.mode("append").parquet(path)
+    # The staging folder was made by this call under a fresh name; once the
+    # append has finished nothing reads it any more.
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
     return n
 
 
