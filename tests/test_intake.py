@@ -202,3 +202,14 @@ def test_export_json_round_trip(spark, folder):
         assert obj["date"] == row[8].isoformat()
         stamp = dt.datetime.fromisoformat(obj["created_at"].replace("Z", "+00:00"))
         assert stamp.replace(tzinfo=None) == row[9]
+
+
+def test_reject_reason_counts(spark, folder):
+    got = {(r["day"], r["outcome"]): (r["deliveries"], r["records"])
+           for r in jobs.reject_reason_counts(spark, folder).collect()}
+    deliveries, records = Counter(), {}
+    for rid, _, at, text in POSTINGS:
+        key = (at.date(), validate(text)[0] or "accepted")
+        deliveries[key] += 1
+        records.setdefault(key, set()).add(rid)
+    assert got == {k: (n, len(records[k])) for k, n in deliveries.items()}
