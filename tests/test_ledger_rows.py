@@ -80,3 +80,33 @@ def test_income_by_sign(spark, folder):
             assert got[r[0]] == ("Income", 1.0, True)
         else:
             assert got[r[0]] == (r[5], r[7], False)
+
+
+def test_transactions_page(spark, folder):
+    ledger = read_table(spark, folder, "ledger")
+    got = {r["id"]: (r["user_id"], r["rank"], r["total_count"])
+           for r in ledger_rows.transactions_page(ledger, offset=1, limit=3).collect()}
+    want = {}
+    for user in {r[1] for r in ROWS}:
+        mine = sorted((r for r in ROWS if r[1] == user), key=lambda r: (r[8], r[0]), reverse=True)
+        for pos, r in enumerate(mine[1:4], start=2):
+            want[r[0]] = (user, pos, len(mine))
+    assert got == want
+
+
+def test_history_gates(spark):
+    rows = [ledger_row(i, 1, -1.0, "x", "Gas" if i % 2 else "Other") for i in range(1, 32)]
+    rows += [ledger_row(100 + i, 2, -1.0, "" if i < 3 else "y", "Gas") for i in range(12)]
+    rows += [ledger_row(200, 9, -1.0, "z", None)]
+    users = [(1, "a@example.com", None), (2, "b@example.com", None), (3, "c@example.com", None)]
+    folder = write_tables(spark, {"ledger": rows, "app_users": users})
+    got = {r["user_id"]: tuple(r)[1:] for r in jobs.history_gates(spark, folder).collect()}
+    want = {}
+    for user in (1, 2, 3, 9):
+        mine = [r for r in rows if r[1] == user]
+        n = len(mine)
+        labelled = sum(1 for r in mine if r[5] is not None and r[5] != "Other" and r[4] != "")
+        retrain = n >= 20
+        want[user] = (n, labelled, n >= 5, n >= 10, retrain, retrain and labelled >= 10,
+                      retrain and n >= 30)
+    assert got == want
