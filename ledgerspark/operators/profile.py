@@ -194,10 +194,11 @@ def approx_amount_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
 
 def approx_distinct_merchants(ledger: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct non-empty cleaned descriptions per user."""
-    clean = clean_description(F.col("description"))
-    return (ledger.groupBy("user_id")
-            .agg(F.approx_count_distinct(F.when(clean != "", clean), rsd)
-                 .alias("distinct_merchants")))
+    # Cleaned once in a projection; the aggregate reads the column twice.
+    texts = ledger.select("user_id", clean_description(F.col("description")).alias("_c"))
+    c = F.col("_c")
+    return (texts.groupBy("user_id")
+            .agg(F.approx_count_distinct(F.when(c != "", c), rsd).alias("distinct_merchants")))
 
 
 # Reference SQL (DuckDB) for the profile values.
