@@ -8,7 +8,9 @@ number-led descriptions, label variants and a class with a single row.
 from __future__ import annotations
 
 import math
+import os
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -229,3 +231,34 @@ def test_stratified_split_laws(spark, folder):
         assert dict(tests) == {c: q for c, q in base.items() if q > 0}
     again = jobs.stratified_split(spark, folder).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
+
+
+def test_label_distribution(spark, folder):
+    rows = jobs.label_distribution(spark, folder).collect()
+    corpus = [("seed", rid, clean(d), c) for rid, d, c in PHRASES]
+    corpus += [("ledger", r[0], clean(r[4]), r[5]) for r in LEDGER
+               if r[5] is not None and r[5] != "Other" and r[4]]
+    counts = Counter(c for _, _, text, c in corpus if text != "")
+    assert {r["category"]: r["row_count"] for r in rows} == dict(counts)
+    assert {r["n_classes"] for r in rows} == {len(counts)}
+
+
+def test_backfill_categories(spark, folder):
+    target = tempfile.mkdtemp(prefix="backfill-")
+    fills = {r["id"]: r for r in jobs.backfill_categories(spark, folder, target=target).collect()}
+    scored = {r["id"]: r for r in jobs.categorize_descriptions(spark, folder).collect()}
+    todo = {r[0] for r in LEDGER if r[5] is None or r[5].strip() == ""}
+    assert set(fills) == todo
+    for i, f in fills.items():
+        assert f["category"] == f["predicted_category"] == scored[i]["category"]
+        assert f["confidence"] == pytest.approx(scored[i]["confidence"], rel=1e-12)
+    written = {r["id"]: r for r in spark.read.parquet(os.path.join(target, "ledger")).collect()}
+    assert set(written) == {r[0] for r in LEDGER}
+    for r in LEDGER:
+        row = written[r[0]]
+        if r[0] in todo:
+            assert row["category"] == fills[r[0]]["category"]
+        else:
+            assert (row["category"], row["predicted_category"], row["confidence"]) == \
+                (r[5], r[6], r[7])
+    assert all(row["category"] and row["category"].strip() for row in written.values())

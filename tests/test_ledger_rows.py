@@ -16,6 +16,7 @@ from ledgerspark import jobs
 from ledgerspark.operators import ledger_rows
 from ledgerspark.sources.tables import read_table
 from tests.tables import ledger_row, write_tables
+from tests.test_categoriser import clean
 
 ROWS = [
     ledger_row(1, 1, -10.0, "a", "Groceries", "2024-01-01"),
@@ -110,3 +111,18 @@ def test_history_gates(spark):
         want[user] = (n, labelled, n >= 5, n >= 10, retrain, retrain and labelled >= 10,
                       retrain and n >= 30)
     assert got == want
+
+
+def test_prepare_transactions(spark, folder):
+    got = {r["id"]: r for r in jobs.prepare_transactions(spark, folder).collect()}
+    assert set(got) == {r[0] for r in ROWS if math.isfinite(r[3])}
+    for r in ROWS:
+        if r[0] not in got:
+            continue
+        row, day, amount = got[r[0]], r[8], r[3]
+        assert row["description_clean"] == clean(r[4])
+        assert (row["year"], row["month"], row["day_of_month"]) == (day.year, day.month, day.day)
+        assert row["day_of_week"] == day.weekday()
+        assert row["is_weekend"] == (day.weekday() >= 5)
+        assert (row["amount_abs"], row["is_expense"], row["is_income"]) == \
+            (abs(amount), amount < 0, amount > 0)
