@@ -7,6 +7,7 @@ their own words, so a working categoriser separates them on held-out rows.
 from __future__ import annotations
 
 import os
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -130,3 +131,14 @@ def test_model_store_round_trip(spark):
     assert all(r["trained_now"] for r in first) and not any(r["trained_now"] for r in again)
     assert {r["model_name"]: (r["version"], r["classes"]) for r in first} == \
         {r["model_name"]: (r["version"], r["classes"]) for r in again}
+
+
+def test_cross_validate_laws(spark, phrase_folder):
+    rows = jobs.cross_validate(spark, phrase_folder).collect()
+    n = len(_phrases())
+    assert len(rows) == min(5, n // 10)
+    assert sum(r["n_rows"] for r in rows) == n
+    accs = [r["accuracy"] for r in rows]
+    assert all(r["cv_mean"] == pytest.approx(statistics.fmean(accs), rel=1e-12) for r in rows)
+    assert all(r["cv_std"] == pytest.approx(statistics.pstdev(accs), abs=1e-12) for r in rows)
+    assert statistics.fmean(accs) >= 0.9
