@@ -17,6 +17,7 @@ import pytest
 
 from ledgerspark import jobs
 from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
+from ledgerspark.operators.categorizer import KEYWORD_PHRASES
 from tests.tables import ledger_row, write_tables
 
 PHRASES = [
@@ -262,3 +263,12 @@ def test_backfill_categories(spark, folder):
             assert (row["category"], row["predicted_category"], row["confidence"]) == \
                 (r[5], r[6], r[7])
     assert all(row["category"] and row["category"].strip() for row in written.values())
+
+
+def test_keyword_categorize_laws(spark, folder):
+    classes = {c for _, c in KEYWORD_PHRASES}
+    got = {r["id"]: r for r in jobs.keyword_categorize(spark, folder).collect()}
+    assert set(got) == {r[0] for r in LEDGER}
+    for row in got.values():
+        assert row["category"] in classes | {"Other"}
+        assert 0 < row["confidence"] <= 1
