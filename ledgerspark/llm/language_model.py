@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches, stored, texts
+from ledgerspark.llm.tables import batches, most_frequent, stored, texts
 
 #: Words that are symbols of their own, including the end of a text.
 SYMBOLS = 768
@@ -30,7 +30,7 @@ ALL = SYMBOLS + 256
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 HELD = 200_000
 #: Distinct words that a task counts before it passes the counts on.
-COUNTED = 400_000
+COUNTED = 300_000
 #: The end of a text, as a word; words proper are never empty.
 END = b""
 
@@ -70,11 +70,11 @@ def pair_counts(docs: DataFrame, symbols: dict[bytes, int]) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ALL * ALL, np.int64)
         for part in parts:
-            found = [symbols[w] if w in symbols else _symbol(w)
-                     for data in part.column(1) for w in tokens(data.as_py())]
-            if found:
+            for at in range(0, part.num_rows, 256):
+                found = [symbols[w] if w in symbols else _symbol(w)
+                         for data in part.column(1).slice(at, 256) for w in tokens(data.as_py())]
                 codes = np.array([symbols.get(END, 0), *found], np.int64)
-                total += np.bincount(codes[:-1] * ALL + codes[1:], minlength=ALL * ALL)
+                np.add.at(total, codes[:-1] * ALL + codes[1:], 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
@@ -157,7 +157,7 @@ def text_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
     learned = rows.where(~held_out)
     counts = stored(word_counts(learned), "language_model")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD).toPandas()
+    top = most_frequent(counts, HELD).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in top["word"]]
     if END in words:  # always a symbol, however few texts there are
         at = words.index(END)

@@ -47,3 +47,21 @@ def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Itera
 def _pack(block: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*block), schema)], schema=schema)
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``counts`` (with a column n) that have the largest n, at most ``limit``.
+
+    Rows of equal n are in or out together, so it takes a threshold and no sort.
+    To find it, the driver reads how many rows have each n: of values adding up to
+    N, no more than the square root of 2N differ.
+    """
+    sizes = sorted(((r["n"], r["rows"]) for r in counts.groupBy("n").agg(F.count("*").alias("rows")).collect()),
+                   reverse=True)
+    least, total = None, 0
+    for n, rows in sizes:
+        total += rows
+        if total > limit:
+            break
+        least = n
+    return counts.where(F.col("n") >= least if least is not None else F.lit(False))
