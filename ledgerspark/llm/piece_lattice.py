@@ -20,14 +20,14 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches, stored, texts
+from ledgerspark.llm.tables import batches, most_frequent, stored, texts
 
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +")
@@ -35,7 +35,7 @@ WORD = re.compile(" *[^ ]+| +")
 DICTIONARY = 150_000
 LONGEST = 32
 #: Distinct words that a task counts, or remembers the ids of, at once.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,107 @@ def split(text: str) -> list[str]:
     return WORD.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
-def merge(word: str, pieces: Pieces) -> list[int]:
-    """The ids of a word: join the neighbours that make the best piece, the left ones first."""
+class Joins:
+    """Encodes many words at once. Symbols are piece ids, and beyond them characters without a piece."""
+
+    NONE = np.int64(2**62)
+
+    def __init__(self, pieces: Pieces):
+        scores, self.pieces, self.count = pieces.scores, pieces, len(pieces.content)
+        self.characters = np.arange(0x110000, dtype=np.int64) + self.count
+        for piece, (_, number) in scores.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = number
+        rank = {s: i for i, s in enumerate(sorted({s for s, _ in scores.values()}, reverse=True))}
+        symbol = lambda x: scores[x][1] if x in scores else int(self.characters[ord(x)])
+        joins = sorted((symbol(x[:i]) << 32 | symbol(x[i:]), rank[score], number)
+                       for x, (score, number) in scores.items() for i in range(1, len(x))
+                       if (i == 1 or x[:i] in scores) and (i == len(x) - 1 or x[i:] in scores))
+        self.pairs, self.ranks, self.joined = np.array([*joins, (self.NONE, 0, 0)], np.int64).T.copy()
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of the piece that two neighbours make, NONE if it isn't one, and its id."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], self.NONE), self.joined[at]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids in a row, and how many each has.
+
+        Joins the neighbours that make the best piece, the left ones first.
+        """
+        symbols = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        last = np.append(word[1:] != word[:-1], True)[:len(word)]
+        ranks, joined = self._look_up(symbols, np.roll(symbols, -1))
+        ranks[last] = self.NONE
+        while len(symbols):
+            starts = np.flatnonzero(np.append(True, last[:-1]))
+            best = np.minimum.reduceat(ranks, starts)
+            at = np.flatnonzero((ranks == best[word]) & (ranks < self.NONE))
+            if not len(at):
+                break
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])]  # the first such place in each word
+            symbols[at], last[at] = joined[at], last[at + 1]
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            symbols, word, last, ranks, joined = (x[kept] for x in (symbols, word, last, ranks, joined))
+            for i in (at, at[at > 0] - 1):
+                ranks[i], joined[i] = self._look_up(symbols[i], symbols[np.minimum(i + 1, len(symbols) - 1)])
+                ranks[i[last[i]]] = self.NONE
+        ends = np.flatnonzero(last) + 1
+        other = symbols >= self.count
+        if other.any():  # characters without a piece become their bytes
+            codes = symbols[other] - self.count
+            width = np.ones(len(symbols), np.int64)
+            width[other] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+            symbols, other = np.repeat(symbols, width), np.repeat(other, width)
+            data = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+            symbols[other] = np.frombuffer(data, np.uint8).astype(np.int64) + self.pieces.first_byte
+            ends = np.cumsum(width)[ends - 1]
+        return symbols.astype(np.int32), np.diff(ends, prepend=0)
+
+
+class Dictionary:
+    """The ids of words seen so far, kept in one array."""
+
+    def __init__(self, pieces: Pieces, joins: Joins, words: list[tuple[str, np.ndarray]]):
+        self.pieces, self.joins = pieces, joins
+        self.places = {word: i for i, (word, _) in enumerate(words)}
+        self.sizes = np.array([len(ids) for _, ids in words], np.int64)
+        self.ids = np.concatenate([np.empty(0, np.int32), *(ids for _, ids in words)])
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and how many each text has."""
+        words = list(chain.from_iterable(texts))
+        places = self._places(words)
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            self._add({words[i] for i in missing.tolist()})
+            places[missing] = self._places([words[i] for i in missing.tolist()])
+        sizes = self.sizes[places]
+        starts = (np.cumsum(self.sizes) - self.sizes)[places]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+        edges = np.append(0, ends)[np.cumsum([0, *map(len, texts)])]
+        return ids, np.diff(edges)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+
+    def _add(self, new: set[str]) -> None:
+        short = [word for word in new if len(word) <= LONGEST]
+        long = [word for word in new if len(word) > LONGEST]
+        ids, sizes = self.joins.encode(short)
+        more = [np.array(encode_long(word, self.pieces), np.int32) for word in long]
+        self.places.update(zip(short + long, range(len(self.places), len(self.places) + len(new))))
+        self.sizes = np.concatenate([self.sizes, sizes, np.array(list(map(len, more)), np.int64)])
+        self.ids = np.concatenate([self.ids, ids, *more])
+
+
+def encode_long(word: str, pieces: Pieces) -> tuple[int, ...]:
+    """What ``Joins`` gives for one word, with a heap, so that time follows its length."""
     n, scores = len(word), pieces.scores
     ends, starts = list(range(1, n + 1)), list(range(-1, n))  # of the part at, and before, a place
     heap = [(-scores[x][0], i, i + 2) for i in range(n - 1) if (x := word[i:i + 2]) in scores]
@@ -87,35 +186,37 @@ def merge(word: str, pieces: Pieces) -> list[int]:
             heappush(heap, (-scores[x][0], before, end))
         if end < n and (x := word[i:ends[end]]) in scores:
             heappush(heap, (-scores[x][0], i, ends[end]))
-    out, i = [], 0
-    while i < n:
-        part = word[i:ends[i]]
-        if part in scores:
-            out.append(scores[part][1])
-        else:
-            out.extend(pieces.first_byte + byte for byte in part.encode())
-        i = ends[i]
-    return out
+    parts = (word[i:end] for i, end in enumerate(ends[:n]) if end)
+    return tuple(chain.from_iterable((scores[x][1],) if x in scores else [pieces.first_byte + b for b in x.encode()]
+                                     for x in parts))
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
-    """The ``DICTIONARY`` most frequent words of up to ``LONGEST`` characters in (doc_id, data)."""
+    """The most frequent words of up to ``LONGEST`` characters in (doc_id, data), ``DICTIONARY`` at most.
+
+    A word that a task meets once doesn't count there: it is encoded where it
+    occurs, as all words outside the dictionary are.
+    """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def often(seen: Counter[str]):
+            return ((w, n) for w, n in seen.items() if n > 1 and len(w) <= LONGEST)
+
         def rows():
             seen: Counter[str] = Counter()
             for part in parts:
                 for data in part.column(1):
                     seen.update(split(data.as_py().decode("utf-8", "replace")))
                     if len(seen) > REMEMBERED:
-                        yield from ((w, n) for w, n in seen.items() if len(w) <= LONGEST)
+                        yield from often(seen)
                         seen = Counter()
-            yield from ((w, n) for w, n in seen.items() if len(w) <= LONGEST)
+            yield from often(seen)
+
         return batches(rows(), schema, 16_384)
 
     counts = docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).select("word")
+    return most_frequent(stored(counts, "piece_lattice"), DICTIONARY).select("word")
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -156,28 +257,21 @@ def encode(docs: DataFrame, pieces: Pieces, id_column: str = "doc_id", text: str
     documents stay null.
     """
     rows = texts(docs, id_column, text)
-    frequent = stored(encode_words(stored(frequent_words(rows), "piece_lattice"), pieces), "piece_lattice")
-    dictionary = {word: tuple(ids) for word, ids in frequent.collect()}
+    frequent = encode_words(stored(frequent_words(rows), "piece_lattice"), pieces)
+    known = [(word, np.array(ids, np.int32)) for word, ids in frequent.collect()]
 
     def encode_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare: dict[str, tuple[int, ...]] = {}
-
-        def ids(word: str) -> tuple[int, ...]:
-            found = dictionary.get(word) or rare.get(word)
-            if found is None:
-                found = tuple(merge(word, pieces))
-                if len(rare) < REMEMBERED:
-                    rare[word] = found
-            return found
-
+        joins = Joins(pieces)
+        dictionary = Dictionary(pieces, joins, known)
         for part in parts:
             for at in range(0, part.num_rows, 512):
                 some = part.slice(at, 512)
-                found = [np.fromiter(chain.from_iterable(map(ids, split(x.as_py().decode("utf-8", "replace")))),
-                                     np.int32) for x in some.column(1)]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([some.column(0), lists], ["doc_id", "ids"])
+                if len(dictionary.places) > len(known) + REMEMBERED:
+                    dictionary = Dictionary(pieces, joins, known)
+                ids, sizes = dictionary.encode([split(x.as_py().decode("utf-8", "replace")) for x in some.column(1)])
+                ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(ends, pa.array(ids))],
+                                                 ["doc_id", "ids"])
 
     return rows.mapInArrow(encode_all, "doc_id long, ids array<int>")
 
