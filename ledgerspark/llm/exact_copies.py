@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches, stored, texts
+from ledgerspark.llm.tables import batches, stored, texts, unpacked
 
 PRIME = 2**31 - 1
 BASES = (1_000_003, 998_244_353)
@@ -29,7 +29,7 @@ BASES = (1_000_003, 998_244_353)
 CHUNK = 4096
 #: Bytes of first copies that a task remembers; beyond it, it starts afresh and
 #: leaves the rest to the shuffled comparison.
-REMEMBERED = 48 * 2**20
+REMEMBERED = 16 * 2**20
 
 
 def _powers(base: int) -> list[int]:
@@ -81,21 +81,20 @@ def _fold_task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         seen: dict[int, list[tuple[bytes, int]]] = {}
         held = 0
-        for part in parts:
-            for row, doc_id, data in zip(*(c.to_pylist() for c in part.columns)):
-                a, b = fingerprint(data)
-                key = a << 31 | b
-                first = next((r for text, r in seen.get(key, ()) if same(text, data)), None)
-                if first is not None:
-                    yield row, doc_id, first, key, None, None
-                    continue
-                if held > REMEMBERED:
-                    seen, held = {}, 0
-                seen.setdefault(key, []).append((data, row))
-                held += len(data)
-                yield row, doc_id, row, key, hashlib.sha256(data).hexdigest(), data
-
-    return batches(rows(), _FIRST, 1024)
+        for row, doc_id, data in unpacked(parts):
+            a, b = fingerprint(data)
+            key = a << 31 | b
+            first = next((r for text, r in seen.get(key, ()) if same(text, data)), None)
+            if first is not None:
+                yield row, doc_id, first, key, None, None
+                continue
+            if held > REMEMBERED:
+                seen, held = {}, 0
+            seen.setdefault(key, []).append((data, row))
+            held += len(data)
+            yield row, doc_id, row, key, hashlib.sha256(data).hexdigest(), data
+
+    return batches(rows(), _FIRST, 256)
 
 
 _CLASS = pa.schema([("first", pa.int64()), ("class", pa.int64()), ("sha256", pa.string())])
@@ -106,14 +105,13 @@ def _fold_sorted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         current, known = None, []
-        for part in parts:
-            for key, row, sha, data in zip(*(c.to_pylist() for c in part.columns)):
-                if key != current:
-                    current, known = key, []
-                found = next((r for text, r in known if same(text, data)), None)
-                if found is None:
-                    known.append((data, row))
-                yield row, row if found is None else found, sha
+        for key, row, sha, data in unpacked(parts):
+            if key != current:
+                current, known = key, []
+            found = next((r for text, r in known if same(text, data)), None)
+            if found is None:
+                known.append((data, row))
+            yield row, row if found is None else found, sha
 
     return batches(rows(), _CLASS)
 

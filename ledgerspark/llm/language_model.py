@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches, most_frequent, stored, texts
+from ledgerspark.llm.tables import batches, most_frequent, stored, texts, unpacked
 
 #: Words that are symbols of their own, including the end of a text.
 SYMBOLS = 768
@@ -157,7 +157,8 @@ def text_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
     learned = rows.where(~held_out)
     counts = stored(word_counts(learned), "language_model")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = most_frequent(counts, HELD).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = most_frequent(counts.where("length(word) > 0"), HELD).unionByName(counts.where("length(word) = 0"))
+    top = top.toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in top["word"]]
     if END in words:  # always a symbol, however few texts there are
         at = words.index(END)
@@ -178,8 +179,7 @@ def text_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
                 train(pair_counts(learned, symbols)), np.log10(mass))
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches(((row, doc_id, *_score(held, data)) for part in parts
-                        for row, doc_id, data in zip(*(c.to_pylist() for c in part.columns))), _PARTS, 512)
+        return batches(((row, doc_id, *_score(held, data)) for row, doc_id, data in unpacked(parts)), _PARTS, 512)
 
     scored = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "data").mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, counts double, model double, "

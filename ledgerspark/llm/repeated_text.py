@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches, stored, texts
+from ledgerspark.llm.tables import batches, stored, texts, unpacked
 
 #: Bytes of an anchor.
 SEED = 200
@@ -94,22 +94,21 @@ def _compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         group, seen = None, {}
-        for part in parts:
-            for anchor, share, row, places, found in zip(*(c.to_pylist() for c in part.columns)):
-                if (anchor, share) != group:
-                    group, seen = (anchor, share), {}
-                places = np.frombuffer(places, np.int64)
-                again = []
-                for i, h in enumerate(np.frombuffer(found, np.int64).tolist()):
-                    if h not in seen:
-                        seen[h] = (row, int(places[i]))
-                        continue
-                    again.append(i)
-                    if seen[h]:  # the first place with this hash is repeated as well
-                        yield seen[h][0], seen[h][1], seen[h][1]
-                        seen[h] = None
-                if again:
-                    yield from ((row, a, b) for a, b in _ranges(places[again]))
+        for anchor, share, row, places, found in unpacked(parts):
+            if (anchor, share) != group:
+                group, seen = (anchor, share), {}
+            places = np.frombuffer(places, np.int64)
+            again = []
+            for i, h in enumerate(np.frombuffer(found, np.int64).tolist()):
+                if h not in seen:
+                    seen[h] = (row, int(places[i]))
+                    continue
+                again.append(i)
+                if seen[h]:  # the first place with this hash is repeated as well
+                    yield seen[h][0], seen[h][1], seen[h][1]
+                    seen[h] = None
+            if again:
+                yield from ((row, a, b) for a, b in _ranges(places[again]))
 
     return batches(rows(), pa.schema([("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64())]))
 
@@ -190,10 +189,9 @@ def without_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for part in parts:
-                for doc_id, data, firsts, lasts in zip(*(c.to_pylist() for c in part.columns)):
-                    removed, spans, kept = _keep(data, firsts, lasts, length) if firsts else (0, 0, data)
-                    yield doc_id, len(data), removed, spans, kept, hashlib.sha256(kept).hexdigest()
+            for doc_id, data, firsts, lasts in unpacked(parts):
+                removed, spans, kept = _keep(data, firsts, lasts, length) if firsts else (0, 0, data)
+                yield doc_id, len(data), removed, spans, kept, hashlib.sha256(kept).hexdigest()
 
         return batches(rows(), pa.schema([
             ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),

@@ -32,6 +32,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unpacked(parts: Iterable[pa.RecordBatch], size: int = 256) -> Iterator[tuple]:
+    """Row tuples of Arrow batches, of which few are Python objects at a time."""
+    for part in parts:
+        for at in range(0, part.num_rows, size):
+            yield from zip(*(c.to_pylist() for c in part.slice(at, size).columns))
+
+
 def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
     """Pack row tuples into Arrow batches of at most ``size`` rows."""
     block: list[tuple] = []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import batches
+from ledgerspark.llm.tables import batches, unpacked
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 #: Fixed capture date of the records, so that equal pages make equal archives.
@@ -104,7 +104,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, segment: int =
     revisits = keyed.join(firsts, "key").where("page_id <> first").select("page_id", "first")
 
     def records(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((record,) for part in parts for row in zip(*(c.to_pylist() for c in part.columns))
+        rows = ((record,) for row in unpacked(parts)
                 for record in page_records(*row, segment, chunk))
         return batches(rows, pa.schema([("record", pa.binary())]), 256)
 
@@ -161,18 +161,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def whole(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for part in parts:
-                for page_id, kind, refers, sha, size, blocks in zip(*(c.to_pylist() for c in part.columns)):
-                    if kind == "revisit":
-                        yield page_id, kind, refers, sha, size, None
-                        continue
-                    message = b"".join(blocks)
-                    if size is not None and size != len(message):
-                        raise ValueError(f"page {page_id}: {len(message)} of {size} bytes were found")
-                    payload = unframed(message)
-                    if digest(payload) != sha:
-                        raise ValueError(f"page {page_id}: the payload doesn't match its digest")
-                    yield page_id, kind, refers, sha, len(payload), payload
+            for page_id, kind, refers, sha, size, blocks in unpacked(parts):
+                if kind == "revisit":
+                    yield page_id, kind, refers, sha, size, None
+                    continue
+                message = b"".join(blocks)
+                if size is not None and size != len(message):
+                    raise ValueError(f"page {page_id}: {len(message)} of {size} bytes were found")
+                payload = unframed(message)
+                if digest(payload) != sha:
+                    raise ValueError(f"page {page_id}: the payload doesn't match its digest")
+                yield page_id, kind, refers, sha, len(payload), payload
         return batches(rows(), pa.schema([*list(_PART)[:4], ("payload_bytes", pa.int64()),
                                           ("payload", pa.binary())]), 256)
 
