@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
@@ -250,17 +250,15 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
                 {pieces.first_byte} + int(conv(hex(substring({byte}, b, 1)), 16, 10))))))""").alias("ids"))
 
 
-def encode(docs: DataFrame, pieces: Pieces, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and ids (array<int>) of every row of ``docs``, for its whole text.
+Batches = Iterator[pa.RecordBatch]
 
-    Null and empty texts have no ids. Repeated rows are encoded alike; null ids of
-    documents stay null.
-    """
-    rows = texts(docs, id_column, text)
-    frequent = encode_words(stored(frequent_words(rows), "piece_lattice"), pieces)
-    known = [(word, np.array(ids, np.int32)) for word, ids in frequent.collect()]
 
-    def encode_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(rows: DataFrame, pieces: Pieces) -> Callable[[Batches], Batches]:
+    """A function from (doc_id, data) to (doc_id, ids), with the dictionary of ``rows``."""
+    known = [(word, np.array(ids, np.int32)) for word, ids in encode_words(
+        stored(frequent_words(rows), "piece_lattice"), pieces).collect()]
+
+    def encode_all(parts: Batches) -> Batches:
         joins = Joins(pieces)
         dictionary = Dictionary(pieces, joins, known)
         for part in parts:
@@ -273,18 +271,14 @@ def encode(docs: DataFrame, pieces: Pieces, id_column: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(ends, pa.array(ids))],
                                                  ["doc_id", "ids"])
 
-    return rows.mapInArrow(encode_all, "doc_id long, ids array<int>")
-
+    return encode_all
 
-def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the text column that its ids stand for.
 
-    Null ids give null. Control ids stand for nothing. Bytes that don't form
-    UTF-8 become replacement characters.
-    """
+def _decoder(pieces: Pieces) -> Callable[[Batches], Batches]:
+    """A function from (doc_id, ids) to (doc_id, ids, text)."""
     content = pieces.content
 
-    def decode_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_all(parts: Batches) -> Batches:
         for part in parts:
             found = []
             for ids in part.column(1):
@@ -293,4 +287,30 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())],
                                              ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode_all, "doc_id long, ids array<int>, text string")
+    return decode_all
+
+
+def encode(docs: DataFrame, pieces: Pieces, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """doc_id and ids (array<int>) of every row of ``docs``, for its whole text.
+
+    Null and empty texts have no ids. Repeated rows are encoded alike; null ids of
+    documents stay null.
+    """
+    rows = texts(docs, id_column, text)
+    return rows.mapInArrow(_encoder(rows, pieces), "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the text column that its ids stand for.
+
+    Null ids give null. Control ids stand for nothing. Bytes that don't form
+    UTF-8 become replacement characters.
+    """
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(pieces), "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``decode`` of ``encode``, without moving the ids between two Python processes."""
+    rows = texts(docs)
+    encoder, decoder = _encoder(rows, pieces), _decoder(pieces)
+    return rows.mapInArrow(lambda parts: decoder(encoder(parts)), "doc_id long, ids array<int>, text string")

@@ -73,7 +73,7 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """doc_id, the SentencePiece ids of each whole text, and the text decoded from them."""
     pieces = piece_lattice.load_pieces(tokenizer_file("piece_bpe_32k.model"))
-    return piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces)
+    return piece_lattice.encode_and_decode(docs, pieces)
 
 
 def sentencepiece(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ def test_sentencepiece_ids_and_round_trip(spark):
         assert row.ids == model.encode(text)
         assert row.text == text
     assert len(rows) == len(texts)
+    assert sorted(piece_lattice.encode_and_decode(documents(spark, texts), pieces).collect()) == sorted(rows)
     assert piece_lattice.encode(documents(spark, []), pieces).count() == 0
 
 
