@@ -46,4 +46,4 @@ def exact_mean(total: Column, count: Column) -> Column:
     The operand types are chosen so Spark keeps 16 fractional digits in the
     quotient; a half cent is then still exactly a half when rounded.
     """
-    return F.try_divide(total.cast("decimal(30,8)"), count.cast("decimal(10,0)"))
+    return F.try_divide(total.cast("decimal(30,8)"), count.cast("decimal(20,0)"))

@@ -87,9 +87,9 @@ def split_quotas(counts: DataFrame, test_fraction: float = 0.2) -> DataFrame:
          .withColumn("_n", F.sum("row_count").over(all_))
          .withColumn("_classes", F.count(F.lit(1)).over(all_))
          .withColumn("test_size", F.ceil(F.col("_n") * F.lit(test_fraction)).cast("bigint"))
-         .withColumn("_exact", F.col("test_size") * F.col("row_count") / F.col("_n"))
-         .withColumn("_floor", F.floor("_exact").cast("bigint"))
-         .withColumn("_frac", F.col("_exact") - F.col("_floor")))
+         # Whole numbers, so that equal fractions tie and class names decide.
+         .withColumn("_frac", (F.col("test_size") * F.col("row_count")) % F.col("_n"))
+         .withColumn("_floor", F.expr("(test_size * row_count) div _n")))
     c = (c.withColumn("_left", F.col("test_size") - F.sum("_floor").over(all_))
          .withColumn("_order", F.row_number().over(
              all_.orderBy(F.col("_frac").desc(), F.col("category")))))

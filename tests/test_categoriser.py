@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ledgerspark import jobs
+from ledgerspark.operators.corpus import split_quotas
 from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
 from ledgerspark.operators.categorizer import KEYWORD_PHRASES
 from tests.tables import ledger_row, write_tables
@@ -226,7 +227,7 @@ def test_stratified_split_laws(spark, folder):
     if test_size >= len(counts):
         base = {c: math.floor(test_size * k / n) for c, k in counts.items()}
         left = test_size - sum(base.values())
-        order = sorted(counts, key=lambda c: (-(test_size * counts[c] / n - base[c]), c))
+        order = sorted(counts, key=lambda c: (-(test_size * counts[c] % n), c))
         for c in order[:left]:
             base[c] += 1
         assert dict(tests) == {c: q for c, q in base.items() if q > 0}
@@ -234,6 +235,12 @@ def test_stratified_split_laws(spark, folder):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+def test_equal_fractions_go_to_the_first_class_names(spark):
+    counts = spark.createDataFrame([("A", 7), ("B", 2), ("C", 11)], "category string, row_count long")
+    quotas = {r["category"]: r["quota"] for r in split_quotas(counts).collect()}
+    assert quotas == {"A": 2, "B": 0, "C": 2}  # 1.4, 0.4 and 2.2 of 4 rows
+
+
 def test_label_distribution(spark, folder):
     rows = jobs.label_distribution(spark, folder).collect()
     corpus = [("seed", rid, clean(d), c) for rid, d, c in PHRASES]

@@ -17,8 +17,11 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs
+from ledgerspark.functions.money import exact_mean
+from ledgerspark.sources.postings import validated
 from tests.tables import ledger_row, write_tables
 
 T0 = dt.datetime(2025, 12, 1, 8, 0)
@@ -213,3 +216,29 @@ def test_reject_reason_counts(spark, folder):
         deliveries[key] += 1
         records.setdefault(key, set()).add(rid)
     assert got == {k: (n, len(records[k])) for k, n in deliveries.items()}
+
+
+GOOD = '{"amount": 1, "description": "x", "date": "2025-12-03"}'
+
+
+@pytest.mark.parametrize("text, reason", [
+    (GOOD, None),
+    (GOOD + "\n", None),
+    (GOOD + " x", "no_data"),
+    (GOOD + GOOD, "no_data"),
+    (GOOD + "," + GOOD, "no_data"),
+    (GOOD.replace('"', "'"), "no_data"),
+    (GOOD.replace('"x"', '"x\ty"'), "no_data"),
+    (GOOD.replace("12-03", "12-03\\n"), "date_format"),
+    (GOOD.replace("1,", '".5",'), "amount_not_number"),
+    (GOOD.replace("1,", '"5.",'), "amount_not_number"),
+    (GOOD.replace("1,", '{"a": [1, "b"]},'), "amount_not_number"),
+])
+def test_only_strict_json_and_exact_layouts_pass(spark, text, reason):
+    row = validated(spark.createDataFrame([(text,)], "body string")).first()
+    assert row["reject_reason"] == reason
+
+
+def test_mean_of_more_rows_than_ten_digits_count(spark):
+    total, count = F.lit(5 * 10**10).cast("decimal(28,6)"), F.lit(2 * 10**10)
+    assert float(spark.range(1).select(exact_mean(total, count)).first()[0]) == 2.5
