@@ -43,6 +43,10 @@ def clean_descriptions(spark, folder):
     return ledger_rows.clean_descriptions(_t(spark, folder, "ledger"))
 
 
+def duplicate_transactions(spark, folder):
+    return ledger_rows.duplicate_transactions(_t(spark, folder, "ledger"))
+
+
 def prepare_transactions(spark, folder):
     return ledger_rows.prepare_transactions(_t(spark, folder, "ledger"))
 

@@ -148,3 +148,21 @@ def history_union(ledger: DataFrame, accepted_postings: DataFrame) -> DataFrame:
     new = accepted_postings.select(
         F.col("record_id").alias("id"), "user_id", "amount", "description", "category", "date")
     return ledger.unionByName(new, allowMissingColumns=True).select(*ledger.columns)
+
+
+def duplicate_transactions(ledger: DataFrame) -> DataFrame:
+    """Entries that repeat an earlier one: same owner, day, amount and cleaned text.
+
+    The entry with the smallest id is the original; ``entry_number`` counts from it.
+    Rows with a zero or non-finite amount, or no text after cleaning, are left out.
+    """
+    rows = (ledger.where(is_finite(F.col("amount")) & (F.col("amount") != 0))
+            .select("id", "user_id", "date", "amount",
+                    clean_description(F.col("description")).alias("description_clean"))
+            .where(F.col("description_clean") != ""))
+    same = Window.partitionBy("user_id", "date", "amount", "description_clean").orderBy("id")
+    return (rows.withColumn("original_id", F.first("id").over(same))
+            .withColumn("entry_number", F.row_number().over(same).cast("bigint"))
+            .where(F.col("entry_number") > 1)
+            .select("id", "original_id", "entry_number", "user_id", "date", "amount",
+                    "description_clean"))

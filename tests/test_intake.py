@@ -242,3 +242,14 @@ def test_only_strict_json_and_exact_layouts_pass(spark, text, reason):
 def test_mean_of_more_rows_than_ten_digits_count(spark):
     total, count = F.lit(5 * 10**10).cast("decimal(28,6)"), F.lit(2 * 10**10)
     assert float(spark.range(1).select(exact_mean(total, count)).first()[0]) == 2.5
+
+
+def test_duplicate_transactions(spark):
+    folder = write_tables(spark, {"ledger": [
+        ledger_row(5, 1, -4.5, "VISA Lo Butcher"), ledger_row(2, 1, -4.5, "LO BUTCHER"),
+        ledger_row(9, 1, -4.5, "lo butcher"), ledger_row(3, 2, -4.5, "lo butcher"),
+        ledger_row(4, 1, 4.5, "lo butcher"), ledger_row(6, 1, 0.0, "free"), ledger_row(7, 1, 0.0, "free"),
+        ledger_row(8, 1, 1.0, "??"), ledger_row(10, 1, 1.0, "??"),
+        ledger_row(11, 1, float("nan"), "x shop"), ledger_row(12, 1, float("nan"), "x shop")]})
+    rows = jobs.duplicate_transactions(spark, folder).orderBy("id").collect()
+    assert [tuple(r)[:3] for r in rows] == [(5, 2, 2), (9, 2, 3)]
