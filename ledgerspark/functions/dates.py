@@ -17,3 +17,8 @@ def is_weekend(d: Column) -> Column:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+def in_utc(c: Column | str) -> Column:
+    """An instant as UTC wall-clock time, whatever the session's time zone."""
+    return F.to_utc_timestamp(c, F.current_timezone())

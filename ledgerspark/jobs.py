@@ -17,14 +17,14 @@ from ledgerspark import schema as S
 
 from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, ingest,
                                   ledger_rows,
-                                  monthly, profile, tfidf)
+                                  monthly, profile, repairs, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.plans import budget
 from ledgerspark.plans import ingest as ingest_plan
 from ledgerspark.plans import training
 from ledgerspark.session import materialize, work_dir
-from ledgerspark.sources import synthetic
+from ledgerspark.sources import synthetic, versions
 from ledgerspark.sources.tables import read_table, stream_path
 from ledgerspark.streaming import ledger_streams
 
@@ -361,15 +361,51 @@ def model_status(spark, folder):
 
 
 def backfill_categories(spark, folder, target=None):
-    """Score unlabelled ledger rows and write the updated ledger under ``target``."""
-    ledger = _t(spark, folder, "ledger")
+    """Score unlabelled ledger rows and store the updated ledger under ``target``.
+
+    A later run on the same ``target`` continues from the ledger stored there.
+    """
+    path = os.path.join(target or work_dir(spark, "backfill_categories"), "ledger")
+    ledger = versions.latest(spark, path, _t(spark, folder, "ledger"))
     model = nb.fit(_training_table(spark, folder))
     fills = materialize(categorizer.backfill(ledger, model))
-    path = os.path.join(target or work_dir(spark, "backfill_categories"), "ledger")
-    categorizer.apply_backfill(ledger, fills).write.mode("overwrite").parquet(path)
+    versions.write_next(categorizer.apply_backfill(ledger, fills), path)
     return fills
 
 
+# -- repairs of stored tables ----------------------------------------------------
+
+def merge_accounts(spark, folder, target=None):
+    """Merge accounts with one email; store the four changed tables under ``target``.
+
+    ``merged_accounts`` there says which account each merged id went to.
+    """
+    target = target or work_dir(spark, "merge_accounts")
+
+    def stored(name):
+        return os.path.join(target, name)
+
+    users, ledger, budgets = (versions.latest(spark, stored(name), _t(spark, folder, name))
+                              for name in ("app_users", "ledger", "budgets"))
+    survivors = materialize(repairs.surviving_accounts(users))
+    merged = materialize(repairs.merged_ids(users, survivors))
+    versions.write_next(merged, stored("merged_accounts"))
+    for name, rows in (("ledger", ledger), ("budgets", budgets)):
+        versions.write_next(repairs.with_new_owners(rows, merged), stored(name))
+    versions.write_next(users.join(merged, users["id"] == merged["merged_id"], "left_anti"),
+                        stored("app_users"))
+    return repairs.account_sizes(survivors, versions.latest(spark, stored("ledger"), ledger),
+                                 versions.latest(spark, stored("budgets"), budgets))
+
+
+def standardize_labels(spark, folder, target=None):
+    """Give labels that are variants of a standard category its name; list the changed rows."""
+    path = os.path.join(target or work_dir(spark, "standardize_labels"), "ledger")
+    ledger, categories = versions.latest(spark, path, _t(spark, folder, "ledger")), _t(spark, folder, "categories")
+    versions.write_next(repairs.with_standard_labels(ledger, categories), path)
+    return repairs.label_variants(ledger, categories)
+
+
 # -- streams -------------------------------------------------------------------
 
 def _stream_summary(spark, folder, kind, target):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerspark.functions.dates import month_start
-from ledgerspark.functions.money import (exact, exact_mean, exact_sum, exact_sum0,
-                                         is_finite, round_even)
+from ledgerspark.functions.money import (add_up, as_double, exact, exact_mean, exact_sum,
+                                         is_finite, minus, round_even, rounded)
 from ledgerspark.schema import OTHER
 
 
@@ -35,8 +35,8 @@ def _flows(ledger: DataFrame) -> DataFrame:
     amount = F.col("amount")
     fin = is_finite(amount)
     return ledger.groupBy("user_id").agg(
-        exact_sum0(-amount, fin & (amount < 0)).alias("_spending"),
-        exact_sum0(amount, fin & (amount > 0)).alias("_income"),
+        exact_sum(-amount, fin & (amount < 0)).alias("_spending"),
+        exact_sum(amount, fin & (amount > 0)).alias("_income"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
 
@@ -46,13 +46,12 @@ def cashflow_summary(ledger: DataFrame, users: DataFrame) -> DataFrame:
     ids = users.select(F.col("id").alias("user_id"))
     agg = _flows(ledger)
     joined = ids.join(agg, "user_id", "full")
-    spending = F.coalesce("_spending", F.lit(0).cast("decimal(38,6)"))
-    income = F.coalesce("_income", F.lit(0).cast("decimal(38,6)"))
+    spending, income = F.col("_spending"), F.col("_income")
     return joined.select(
         "user_id",
-        round_even(spending).alias("total_spending"),
-        round_even(income).alias("total_income"),
-        round_even(income - spending).alias("net_amount"),
+        F.coalesce(rounded(spending), F.lit(0.0)).alias("total_spending"),
+        F.coalesce(rounded(income), F.lit(0.0)).alias("total_income"),
+        rounded(minus(income, spending)).alias("net_amount"),
         F.coalesce("transaction_count", F.lit(0)).cast("bigint").alias("transaction_count"),
     )
 
@@ -61,7 +60,7 @@ def category_breakdown(ledger: DataFrame) -> DataFrame:
     """Sum of absolute amounts and row count per user and category label."""
     return (ledger.where(is_finite(F.col("amount")))
             .groupBy("user_id", label().alias("category"))
-            .agg(round_even(exact_sum(F.abs("amount"))).alias("total"),
+            .agg(rounded(exact_sum(F.abs(F.col("amount")))).alias("total"),
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
@@ -80,17 +79,18 @@ def label_totals(ledger: DataFrame) -> DataFrame:
     """Exact absolute total and first row id per user and label."""
     return (ledger.where(is_finite(F.col("amount")))
             .groupBy("user_id", label().alias("category"))
-            .agg(exact_sum(F.abs("amount")).alias("_total"), F.min("id").alias("_first_id")))
+            .agg(exact_sum(F.abs(F.col("amount"))).alias("_total"), F.min("id").alias("_first_id")))
 
 
 def top_category(ledger: DataFrame) -> DataFrame:
     """The label with the largest absolute total per user; earliest label wins ties."""
     totals = label_totals(ledger)
-    best = F.max_by(F.struct(F.col("category"), F.col("_total")),
-                    F.struct(F.col("_total"), -F.col("_first_id")))
+    total = F.col("_total")
+    best = F.max_by(F.struct(F.col("category"), total),
+                    F.struct(as_double(total), total["exact"], -F.col("_first_id")))
     return (totals.groupBy("user_id").agg(best.alias("b"))
             .select("user_id", F.col("b.category").alias("top_category"),
-                    round_even(F.col("b._total")).alias("total")))
+                    rounded(F.col("b._total")).alias("total")))
 
 
 def expenses(ledger: DataFrame) -> DataFrame:
@@ -105,23 +105,23 @@ def monthly_spending(ledger: DataFrame, category: str | None = None) -> DataFram
     if category is not None:
         df = df.where(F.col("category") == F.lit(category))
     return (df.groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(exact_sum(-F.col("amount")).cast("double").alias("total_spent")))
+            .agg(as_double(exact_sum(-F.col("amount"))).alias("total_spent")))
 
 
 def monthly_cashflow(ledger: DataFrame) -> DataFrame:
     """Income, spending, net and counts per user and month of the row's date."""
     a = F.col("amount")
-    income = exact_sum0(a, a > 0)
-    spending = exact_sum0(-a, a < 0)
+    income = exact_sum(a, a > 0)
+    spending = exact_sum(-a, a < 0)
     return (ledger.where(is_finite(a))
             .groupBy("user_id", month_start(F.col("date")).alias("month_start"))
             .agg(income.alias("_in"), spending.alias("_out"),
                  F.count(F.lit(1)).alias("transaction_count"),
                  F.count(F.when(a < 0, F.lit(1))).alias("expense_count"))
             .select("user_id", "month_start",
-                    F.col("_in").cast("double").alias("income"),
-                    F.col("_out").cast("double").alias("spending"),
-                    (F.col("_in") - F.col("_out")).cast("double").alias("net"),
+                    F.coalesce(as_double(F.col("_in")), F.lit(0.0)).alias("income"),
+                    F.coalesce(as_double(F.col("_out")), F.lit(0.0)).alias("spending"),
+                    as_double(minus(F.col("_in"), F.col("_out"))).alias("net"),
                     "transaction_count", "expense_count"))
 
 
@@ -134,12 +134,12 @@ def spending_trends(ledger: DataFrame, periods: int = 6) -> DataFrame:
     ranked = monthly.withColumn("r", F.row_number().over(w))
     stats = ranked.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("all_sum"),
-        F.sum(F.when(F.col("r") <= periods, F.col("t"))).alias("recent_sum"),
+        add_up(F.col("t")).alias("all_sum"),
+        add_up(F.col("t"), F.col("r") <= periods).alias("recent_sum"),
         F.count(F.when(F.col("r") <= periods, F.lit(1))).alias("recent_n"),
         F.min_by("t", "m").alias("first_t"),
         F.max_by("t", "m").alias("last_t"),
-        F.stddev_samp(F.col("t").cast("double")).alias("sd"),
+        F.stddev_samp(as_double(F.col("t"))).alias("sd"),
     )
     users = ledger.select("user_id").distinct()
     j = users.join(stats, "user_id", "left")
@@ -147,14 +147,16 @@ def spending_trends(ledger: DataFrame, periods: int = 6) -> DataFrame:
     ok = n >= 2
     recent = exact_mean(F.col("recent_sum"), F.col("recent_n"))
     overall = exact_mean(F.col("all_sum"), F.col("n"))
-    increasing = (F.col("recent_sum") * F.col("n")) > (F.col("all_sum") * F.col("recent_n"))
-    growth = F.try_divide((F.col("last_t") - F.col("first_t")).cast("double"),
-                          F.col("first_t").cast("double")) * 100
-    volatility = F.try_divide(F.col("sd"), overall.cast("double")) * 100
+    both = recent["exact"].isNotNull() & overall["exact"].isNotNull()
+    increasing = F.when(both, recent["exact"] > overall["exact"]).otherwise(
+        as_double(recent) > as_double(overall))
+    growth = F.try_divide(as_double(minus(F.col("last_t"), F.col("first_t"))),
+                          as_double(F.col("first_t"))) * 100
+    volatility = F.try_divide(F.col("sd"), as_double(overall)) * 100
     return j.select(
         "user_id",
-        F.when(ok, round_even(recent)).alias("recent_avg"),
-        F.when(ok, round_even(overall)).alias("overall_avg"),
+        F.when(ok, rounded(recent)).alias("recent_avg"),
+        F.when(ok, rounded(overall)).alias("overall_avg"),
         F.when(ok, round_even(growth)).alias("growth_rate_pct"),
         F.when(ok, round_even(volatility)).alias("volatility_pct"),
         F.when(ok, F.when(increasing, "increasing").otherwise("decreasing")).alias("trend"),
@@ -191,7 +193,7 @@ def category_grid(ledger: DataFrame, users: DataFrame, categories: DataFrame) ->
             .agg(exact_sum(F.abs(a)).alias("_t"), F.count(F.lit(1)).alias("_n")))
     return (grid.join(used, ["user_id", "category"], "left")
             .select("user_id", "ordinal", "category",
-                    F.coalesce(F.col("_t").cast("double"), F.lit(0.0)).alias("total"),
+                    F.coalesce(as_double(F.col("_t")), F.lit(0.0)).alias("total"),
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("transaction_count")))
 
 
@@ -206,10 +208,10 @@ def budget_vs_actual(budgets: DataFrame, ledger: DataFrame) -> DataFrame:
     actual = (ledger.where(is_finite(a))
               .groupBy("user_id", "category", F.year("date").alias("year"),
                        F.month("date").alias("month"))
-              .agg(exact_sum0(a, a > 0).alias("_in"), exact_sum0(-a, a < 0).alias("_out")))
+              .agg(exact_sum(a, a > 0).alias("_in"), exact_sum(-a, a < 0).alias("_out")))
     j = latest.join(actual, key, "left")
     value = F.when(F.col("category") == "Income", F.col("_in")).otherwise(F.col("_out"))
-    actual_value = F.coalesce(value.cast("double"), F.lit(0.0))
+    actual_value = F.coalesce(as_double(value), F.lit(0.0))
     return j.select(
         *key,
         F.col("w.amount").alias("budget_amount"),
@@ -217,8 +219,8 @@ def budget_vs_actual(budgets: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("w.confidence").alias("confidence"),
         "versions",
         actual_value.alias("actual"),
-        (F.coalesce(value, F.lit(0).cast("decimal(38,6)")) - exact(F.col("w.amount")))
-        .cast("double").alias("difference"),
+        F.when(F.col("w.amount").isNotNull(), as_double(minus(value, exact(F.col("w.amount")))))
+        .alias("difference"),
         (actual_value > F.col("w.amount")).alias("over_budget"),
     )
 

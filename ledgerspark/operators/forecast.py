@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerspark.functions.money import (MONEY_DECIMAL, exact, exact_mean, exact_sum,
-                                         is_finite, round_even)
+from ledgerspark.functions.money import (add_up, exact_mean, exact_sum, is_finite, minus,
+                                         round_even, rounded, times)
 from ledgerspark.operators.cashflow import category_list
 from ledgerspark.operators.monthly import (MONTHLY_STATS_CTE, SERIES, feature_names,
                                            half_even_sql, trainable_features)
@@ -60,7 +60,7 @@ def forecast_category(scored: DataFrame) -> DataFrame:
     return s.select(
         *SERIES, "forecast_month",
         round_even(F.greatest(F.col("_last_pred"), F.lit(0.0))).alias("predicted_amount"),
-        round_even(exact_mean(F.col("_tsum"), F.col("training_months"))).alias("historical_average"),
+        rounded(exact_mean(F.col("_tsum"), F.col("training_months"))).alias("historical_average"),
         F.col("training_months").cast("bigint"))
 
 
@@ -130,17 +130,17 @@ def fallback_forecast(ledger: DataFrame, users: DataFrame, categories: DataFrame
     w = Window.partitionBy("user_id", "category").orderBy(F.col("m").desc())
     ranked = monthly.withColumn("r", F.row_number().over(w))
     per = ranked.groupBy("user_id", "category").agg(
-        F.sum(F.when(F.col("r") <= 3, F.col("t"))).alias("_s3"),
+        add_up(F.col("t"), F.col("r") <= 3).alias("_s3"),
         F.count(F.when(F.col("r") <= 3, F.lit(1))).alias("_n3"),
-        F.sum("t").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        add_up(F.col("t")).alias("_s"), F.count(F.lit(1)).alias("_n"))
     grid = user_category_grid(users, ledger, categories)
     j = grid.join(per, ["user_id", "category"], "left")
     has = F.col("_n").isNotNull()
-    pred = exact_mean(F.col("_s3") * F.lit(1.02).cast("decimal(4,2)"), F.col("_n3"))
+    pred = exact_mean(times(F.col("_s3"), "1.02"), F.col("_n3"))
     return j.select(
         "user_id", "category",
-        F.when(has, round_even(pred)).otherwise(F.col("default_budget")).alias("predicted_amount"),
-        F.when(has, round_even(exact_mean(F.col("_s"), F.col("_n")))).alias("historical_average"),
+        F.when(has, rounded(pred)).otherwise(F.col("default_budget")).alias("predicted_amount"),
+        F.when(has, rounded(exact_mean(F.col("_s"), F.col("_n")))).alias("historical_average"),
         F.when(has, "low").otherwise("very_low").alias("confidence"),
         F.when(has, "simple_average").otherwise("default").alias("method"),
     )
@@ -175,18 +175,16 @@ def with_flat_low_history(forecasts: DataFrame, ledger: DataFrame, min_rows: int
 
 def budget_totals(forecasts: DataFrame) -> DataFrame:
     """Planned spending over non-Income forecasts, income, savings and positive count."""
-    p = exact(F.col("predicted_amount"))
+    p = F.col("predicted_amount")
     is_income = F.col("category") == INCOME
     agg = forecasts.groupBy("user_id").agg(
-        F.sum(F.when(~is_income, p)).alias("_total"),
-        F.sum(F.when(is_income, p)).alias("_income"),
+        exact_sum(p, ~is_income).alias("_total"),
+        exact_sum(p, is_income).alias("_income"),
         F.count(F.when(F.col("predicted_amount") > 0, F.lit(1))).alias("categories_count"))
-    zero = F.lit(0).cast(MONEY_DECIMAL)
-    total = F.coalesce("_total", zero)
-    income = F.coalesce("_income", zero)
-    return agg.select("user_id", round_even(total).alias("total_budget"),
-                      round_even(income).alias("income"),
-                      round_even(income - total).alias("savings"),
+    total, income = F.col("_total"), F.col("_income")
+    return agg.select("user_id", F.coalesce(rounded(total), F.lit(0.0)).alias("total_budget"),
+                      F.coalesce(rounded(income), F.lit(0.0)).alias("income"),
+                      rounded(minus(income, total)).alias("savings"),
                       F.col("categories_count").cast("bigint"))
 
 
@@ -208,9 +206,9 @@ def recent_average_forecast(ledger: DataFrame, window_rows: int = 100) -> DataFr
     avg = exact_mean(F.col("_s"), F.col("_k"))
     return j.select(
         "user_id", "category",
-        F.when(enough, round_even(avg * F.lit(1.1).cast("decimal(3,1)")))
+        F.when(enough, rounded(times(avg, "1.1")))
         .otherwise(F.lit(100.0)).alias("predicted_amount"),
-        F.when(enough, round_even(avg)).alias("historical_average"),
+        F.when(enough, rounded(avg)).alias("historical_average"),
         F.when(~enough, "low").when(F.col("_n") >= 10, "high").otherwise("medium")
         .alias("confidence"))
 
@@ -225,11 +223,11 @@ def volume_average_forecast(ledger: DataFrame, users: DataFrame,
     grid = user_category_grid(users, ledger, categories)
     j = grid.join(per, ["user_id", "category"], "left")
     has = F.col("_n").isNotNull()
-    per_block = F.when(F.col("_n") <= 30, F.col("_s")).otherwise(
-        exact_mean(F.col("_s") * 30, F.col("_n")))
+    per_block = F.when(F.col("_n") <= 30, rounded(F.col("_s"))).otherwise(
+        rounded(exact_mean(times(F.col("_s"), "30"), F.col("_n"))))
     return j.select(
         "user_id", "category",
-        F.when(has, round_even(per_block)).otherwise(F.lit(100.0)).alias("predicted_amount"),
+        F.when(has, per_block).otherwise(F.lit(100.0)).alias("predicted_amount"),
         F.when(has, "low").otherwise("very_low").alias("confidence"),
         F.when(has, "simple_average").otherwise("default").alias("method"))
 

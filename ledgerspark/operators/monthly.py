@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerspark.functions.dates import month_start
-from ledgerspark.functions.money import exact_mean, exact_sum, is_finite, round_even
+from ledgerspark.functions.money import as_double, exact_mean, exact_sum, is_finite, round_even, rounded
 from ledgerspark.operators.cashflow import category_list
 from ledgerspark.schema import INCOME
 
@@ -43,8 +43,8 @@ def category_flows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
         month_start(F.col("date")).alias("month_start"))
 
 
-def _dec_mean(num: Column, n: Column) -> Column:
-    return round_even(exact_mean(num, n))
+def _dec_mean(c: Column, n: Column) -> Column:
+    return rounded(exact_mean(exact_sum(c.cast("double")), n))
 
 
 def monthly_category_stats(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -53,14 +53,13 @@ def monthly_category_stats(ledger: DataFrame, categories: DataFrame) -> DataFram
     a = F.col("amount_abs")
     n = F.count(F.lit(1))
     return (flows.groupBy("user_id", "category", "month_start").agg(
-        round_even(exact_sum(a)).alias("total_spent"),
+        rounded(exact_sum(a)).alias("total_spent"),
         n.alias("transaction_count"),
-        _dec_mean(exact_sum(a), n).alias("avg_amount"),
+        _dec_mean(a, n).alias("avg_amount"),
         round_even(F.coalesce(F.stddev_samp(a), F.lit(0.0))).alias("std_amount"),
-        _dec_mean(F.sum(F.weekday("date")).cast("decimal(28,6)"), n).alias("avg_day_of_week"),
-        _dec_mean(F.sum(F.dayofmonth("date")).cast("decimal(28,6)"), n).alias("avg_day_of_month"),
-        _dec_mean(F.count(F.when(F.weekday("date") >= 5, F.lit(1))).cast("decimal(28,6)"), n)
-        .alias("weekend_ratio"),
+        _dec_mean(F.weekday("date"), n).alias("avg_day_of_week"),
+        _dec_mean(F.dayofmonth("date"), n).alias("avg_day_of_month"),
+        _dec_mean(F.weekday("date") >= 5, n).alias("weekend_ratio"),
     ))
 
 
@@ -70,13 +69,15 @@ def _w():
 
 def _with_running(stats: DataFrame) -> DataFrame:
     w = _w()
-    t = F.col("total_spent").cast("decimal(28,6)")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     last3 = w.rowsBetween(-3, -1)
     last6 = w.rowsBetween(-LOOKBACK, -1)
-    expanding = F.avg(t).over(earlier).cast("double")
-    prev3 = F.avg(t).over(last3).cast("double")
     n3 = F.count(F.lit(1)).over(last3)
+
+    def mean(frame, n):
+        return as_double(exact_mean(exact_sum(F.col("total_spent"), over=frame), n))
+
+    expanding, prev3 = mean(earlier, F.count(F.lit(1)).over(earlier)), mean(last3, n3)
     return (stats
             .withColumn("_seq", F.row_number().over(w))
             .withColumn("expanding_average", expanding)

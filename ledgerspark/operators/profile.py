@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerspark.functions.money import exact_mean, exact_sum, exact_sum0, is_finite
+from ledgerspark.functions.money import as_double, exact_mean, exact_sum, is_finite, minus
 from ledgerspark.functions.text import clean_description
 from ledgerspark.operators.cashflow import category_list
 
@@ -28,8 +28,8 @@ def _wide(ledger: DataFrame, categories: DataFrame | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         exact_sum(ab).alias("_abs_sum"),
         F.stddev_samp(ab).alias("std_amount"),
-        exact_sum0(ab, a < 0).alias("_spending"),
-        exact_sum0(a, a > 0).alias("_income"),
+        exact_sum(ab, a < 0).alias("_spending"),
+        exact_sum(a, a > 0).alias("_income"),
         F.min("date").alias("_first"),
         F.max("date").alias("_last"),
         F.count(F.when(F.weekday("date") >= 5, F.lit(1))).alias("_weekend"),
@@ -50,15 +50,15 @@ def _pct(c, n="total_transactions"):
 def _basic_cols():
     return [
         "total_transactions",
-        exact_mean(F.col("_abs_sum"), F.col("total_transactions")).cast("double").alias("avg_amount"),
+        as_double(exact_mean(F.col("_abs_sum"), F.col("total_transactions"))).alias("avg_amount"),
     ]
 
 
 def _money_cols():
     return [
-        F.col("_spending").cast("double").alias("total_spending"),
-        F.col("_income").cast("double").alias("total_income"),
-        (F.col("_income") - F.col("_spending")).cast("double").alias("net_amount"),
+        F.coalesce(as_double(F.col("_spending")), F.lit(0.0)).alias("total_spending"),
+        F.coalesce(as_double(F.col("_income")), F.lit(0.0)).alias("total_income"),
+        as_double(minus(F.col("_income"), F.col("_spending"))).alias("net_amount"),
     ]
 
 
@@ -151,10 +151,10 @@ def seasonality_profile(ledger: DataFrame) -> DataFrame:
     by_month = (fin.where(a < 0)
                 .groupBy("user_id", F.month("date").alias("moy"))
                 .agg(exact_sum(-a).alias("t")))
+    total = as_double(F.col("t"))
     stats = by_month.groupBy("user_id").agg(
-        F.max_by("moy", F.struct(F.col("t"), -F.col("moy"))).alias("peak"),
-        (F.stddev_samp(F.col("t").cast("double"))
-         / F.avg(F.col("t").cast("double"))).alias("ratio"))
+        F.max_by("moy", F.struct(total, F.col("t.exact"), -F.col("moy"))).alias("peak"),
+        (F.stddev_samp(total) / F.avg(total)).alias("ratio"))
     users = fin.select("user_id").distinct()
     j = users.join(stats, "user_id", "left")
     has = F.col("peak").isNotNull()

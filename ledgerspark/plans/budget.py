@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact_mean, round_even
+from ledgerspark.functions.money import TOTAL_DECIMAL, exact_mean, round_even, rounded
 from ledgerspark.operators import cashflow, forecasters, monthly
 from ledgerspark.operators import forecast as fc
 from ledgerspark.operators.cashflow import category_list
@@ -72,13 +72,15 @@ def forecast_all_categories(ledger: DataFrame, users: DataFrame, categories: Dat
     """
     fb = fc.fallback_forecast(ledger, users, categories)
     if model is not None and model.models:
-        frame = monthly.forecast_frame(monthly.monthly_category_stats(ledger, categories))
+        # Each category's forest reads these rows; stored, they are computed once.
+        frame = materialize(monthly.forecast_frame(monthly.monthly_category_stats(ledger, categories)))
         scored = forecasters.predict_forests(frame, model.scaling, model.models)
         mb = forecasters.model_branch(scored)
         j = fb.join(mb, SERIES, "left")
     else:
-        j = fb.select("*", *[F.lit(None).alias(c) for c in
-                             ["_pred", "_conf", "_tsum", "training_months"]])
+        j = fb.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("_pred", "double"), ("_conf", "string"), ("training_months", "bigint"),
+            ("_tsum", f"struct<exact:{TOTAL_DECIMAL},rest:double>")]])
     has = F.col("_pred").isNotNull()
     out = j.select(
         "user_id", "category",
@@ -86,7 +88,7 @@ def forecast_all_categories(ledger: DataFrame, users: DataFrame, categories: Dat
         .alias("predicted_amount"),
         F.when(has, F.col("_conf")).otherwise(F.col("confidence")).alias("confidence"),
         F.when(has, F.lit("random_forest")).otherwise(F.col("method")).alias("method"),
-        F.when(has, round_even(exact_mean(F.col("_tsum"), F.col("training_months"))))
+        F.when(has, rounded(exact_mean(F.col("_tsum"), F.col("training_months"))))
         .otherwise(F.col("historical_average")).cast("double").alias("historical_average"),
         F.when(has, F.col("training_months")).cast("bigint").alias("training_months"))
     return fc.with_flat_low_history(out, ledger).select(*FORECAST_COLUMNS)
@@ -151,7 +153,7 @@ def insights_report(ledger: DataFrame, users: DataFrame, categories: DataFrame,
     trends = cashflow.spending_trends(ledger).select(
         "user_id", F.struct("recent_avg", "overall_avg", "growth_rate_pct", "volatility_pct",
                             "trend", "months_analyzed", "error").alias("spending_trends"))
-    forecasts = forecast_all_categories(ledger, users, categories, model)
+    forecasts = materialize(forecast_all_categories(ledger, users, categories, model))
     per_user = forecasts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct(
         "category", F.struct("predicted_amount", "confidence", "method")))).alias(
         "budget_forecasts"))

@@ -16,6 +16,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from ledgerspark import jobs
+from ledgerspark import schema as S
+from ledgerspark.sources import versions
 from ledgerspark.operators.corpus import split_quotas
 from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
 from ledgerspark.operators.categorizer import KEYWORD_PHRASES
@@ -260,7 +262,8 @@ def test_backfill_categories(spark, folder):
     for i, f in fills.items():
         assert f["category"] == f["predicted_category"] == scored[i]["category"]
         assert f["confidence"] == pytest.approx(scored[i]["confidence"], rel=1e-12)
-    written = {r["id"]: r for r in spark.read.parquet(os.path.join(target, "ledger")).collect()}
+    stored = versions.latest(spark, os.path.join(target, "ledger"), spark.createDataFrame([], S.LEDGER))
+    written = {r["id"]: r for r in stored.collect()}
     assert set(written) == {r[0] for r in LEDGER}
     for r in LEDGER:
         row = written[r[0]]
@@ -270,6 +273,7 @@ def test_backfill_categories(spark, folder):
             assert (row["category"], row["predicted_category"], row["confidence"]) == \
                 (r[5], r[6], r[7])
     assert all(row["category"] and row["category"].strip() for row in written.values())
+    assert jobs.backfill_categories(spark, folder, target=target).count() == 0
 
 
 def test_keyword_categorize_laws(spark, folder):

@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
-from ledgerspark.functions.money import exact_mean
+from ledgerspark.functions.money import as_double, exact, exact_mean
 from ledgerspark.sources.postings import validated
 from tests.tables import ledger_row, write_tables
 
@@ -240,8 +240,49 @@ def test_only_strict_json_and_exact_layouts_pass(spark, text, reason):
 
 
 def test_mean_of_more_rows_than_ten_digits_count(spark):
-    total, count = F.lit(5 * 10**10).cast("decimal(28,6)"), F.lit(2 * 10**10)
-    assert float(spark.range(1).select(exact_mean(total, count)).first()[0]) == 2.5
+    mean = as_double(exact_mean(exact(F.lit(5e10)), F.lit(2 * 10**10)))
+    assert spark.range(1).select(mean).first()[0] == 2.5
+
+
+def test_very_large_and_very_small_amounts_count_in_every_summary(spark):
+    day = dt.datetime(2024, 1, 1)
+    folder = write_tables(spark, {"app_users": [(i, f"{i}@x.org", day) for i in (1, 2, 3)], "ledger": [
+        ledger_row(1, 1, -1e23, "a", "Shopping"), ledger_row(2, 1, -5.0, "b", "Shopping"),
+        ledger_row(3, 1, 1e25, "c", "Income"), ledger_row(4, 2, -1e-7, "d", "Shopping"),
+        ledger_row(5, 3, -0.125, "e", "Shopping"), ledger_row(6, 3, 10.0, "f", "Income")]})
+    flow = {r["user_id"]: tuple(r)[1:] for r in jobs.cashflow_summary(spark, folder).collect()}
+    assert flow[1] == (1e23, 1e25, 1e25 - 1e23, 3)
+    assert flow[2] == (0.0, 0.0, 0.0, 1)
+    assert flow[3] == (0.12, 10.0, 9.88, 2)
+    months = {r["user_id"]: r["total_spent"] for r in jobs.monthly_spending(spark, folder).collect()}
+    assert months == {1: 1e23, 2: 1e-7, 3: 0.125}
+    top = {r["user_id"]: r["top_category"] for r in jobs.top_category(spark, folder).collect()}
+    assert top == {1: "Income", 2: "Shopping", 3: "Income"}
+    profile = {r["user_id"]: r["avg_amount"] for r in jobs.amount_profile(spark, folder).collect()}
+    assert profile[1] == pytest.approx((1e25 + 1e23) / 3) and profile[2] == 1e-7
+    for job in (jobs.category_breakdown, jobs.spending_trends, jobs.category_grid, jobs.fallback_forecast,
+                jobs.volume_average_forecast, jobs.recent_average_forecast, jobs.monthly_category_stats,
+                jobs.rolling_month_stats, jobs.seasonality_profile, jobs.budget_totals,
+                jobs.stream_cashflow_summary):
+        assert {r["user_id"] for r in job(spark, folder).collect()} >= {1, 3}, job.__name__
+
+
+def test_days_and_json_times_do_not_depend_on_the_session_time_zone(spark):
+    folder = write_tables(spark, {"ledger": [ledger_row(1, 1, 1.0, "x")], "postings_raw": [
+        (1, 1, dt.datetime(2024, 3, 5, 20, tzinfo=dt.timezone.utc), GOOD)]})
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def results():
+        return ([tuple(r) for r in jobs.reject_reason_counts(spark, folder).collect()],
+                [r["json"] for r in jobs.export_json(spark, folder).collect()])
+
+    expected = results()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert results() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert expected[0][0][0] == dt.date(2024, 3, 5)
 
 
 def test_duplicate_transactions(spark):
