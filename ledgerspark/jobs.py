@@ -23,7 +23,7 @@ from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.plans import budget
 from ledgerspark.plans import ingest as ingest_plan
 from ledgerspark.plans import training
-from ledgerspark.session import materialize, work_dir
+from ledgerspark.session import materialize, path_exists, work_dir
 from ledgerspark.sources import synthetic, versions
 from ledgerspark.sources.tables import read_table, stream_path
 from ledgerspark.streaming import ledger_streams
@@ -320,7 +320,7 @@ def append_ledger(spark, folder, target=None):
     part = os.path.join(target, "ledger_append")
     rows = ingest.append_rows(_t(spark, folder, "postings_raw"), ledger)
     ingest_plan.append_once(rows.select(*S.LEDGER.fieldNames()), part, "id")
-    appended = spark.read.schema(S.LEDGER).parquet(part) if ingest_plan._exists(spark, part) \
+    appended = spark.read.schema(S.LEDGER).parquet(part) if path_exists(spark, part) \
         else spark.createDataFrame([], S.LEDGER)
     return ledger.unionByName(appended)
 
@@ -437,18 +437,21 @@ def train_forest_forecaster(spark, folder, target=None):
     """Fit and save the per-category forests; report their in-sample fit."""
     model = budget.train_forest(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
     model.save(target or work_dir(spark, "train_forest_forecaster"))
-    return budget.forest_fit_report(model)
+    return budget.fit_report(model)
 
 
 def train_linear_forecaster(spark, folder, target=None):
     """Fit and save the per-category least-squares forecasters; return the coefficients."""
-    coef, scaling = budget.train_linear(_t(spark, folder, "ledger"),
-                                        _t(spark, folder, "categories"))
-    path = target or work_dir(spark, "train_linear_forecaster")
-    coef = materialize(coef)
-    coef.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
-    scaling.write.mode("overwrite").parquet(os.path.join(path, "scaling"))
-    return coef
+    model = budget.train_linear(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+    model.save(target or work_dir(spark, "train_linear_forecaster"))
+    return model.coefficients
+
+
+def forecast_with_intervals(spark, folder, target=None):
+    """Forecast every series with the models saved under ``target``, training those it lacks."""
+    ledger, categories = _t(spark, folder, "ledger"), _t(spark, folder, "categories")
+    models = training.stored_forecasters(ledger, categories, target or work_dir(spark, "forecast_with_intervals"))
+    return budget.forecast_with_intervals(ledger, categories, models)
 
 
 def _forecasts(spark, folder):
@@ -502,6 +505,13 @@ def top_terms(spark, folder, top_n=20):
             .unionByName(classifiers.top_terms(classifiers.fit_forest(train), top_n)))
 
 
+def score_stored_categorizers(spark, folder, target=None):
+    """Categorise the ledger with the models saved under ``target``, training those it lacks."""
+    return training.score_stored_categorizers(
+        _t(spark, folder, "labelled_phrases"), _t(spark, folder, "ledger"),
+        target or work_dir(spark, "score_stored_categorizers"))
+
+
 # -- training, model store and the cold-start ledger ----------------------------------
 
 def _runs_path(target):

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from ledgerspark.functions.text import UNICODE_WORD, clean_description, is_blank
 from ledgerspark.operators import naive_bayes as nb
+from ledgerspark.operators.classifiers import ClassifierModel
 from ledgerspark.operators.corpus import (DOC, assign_folds, drop_rare_classes, stratified_split,
                                           training_corpus)
 from ledgerspark.operators.ledger_rows import labelled_rows
@@ -70,7 +71,7 @@ def fit_default(phrases: DataFrame, ledger: DataFrame | None) -> nb.NaiveBayesMo
     return nb.fit(training_table(phrases, ledger))
 
 
-def categorize(ledger: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
+def categorize(ledger: DataFrame, model: nb.NaiveBayesModel | ClassifierModel) -> DataFrame:
     """Class, confidence, runner-ups and cleaned text for every ledger row.
 
     Blank descriptions give Other / 0.0 and text that cleans to nothing gives
@@ -82,7 +83,9 @@ def categorize(ledger: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
     rows = ledger.select("id", is_blank(F.col("description")).alias("_blank"),
                          clean_description(F.col("description")).alias("description_clean"))
     texts = rows.select("description_clean").distinct()
-    scored = nb.predict(model, texts, ["description_clean"]).select(
+    ranked = model.rank(texts) if isinstance(model, ClassifierModel) else nb.predict(
+        model, texts, ["description_clean"])
+    scored = ranked.select(
         "description_clean", F.col("category").alias("_c"), F.col("confidence").alias("_p"),
         F.col("alternatives").alias("_a"))
     j = rows.join(scored, "description_clean")

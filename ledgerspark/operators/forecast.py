@@ -90,6 +90,21 @@ def forecast_interval(scored: DataFrame) -> DataFrame:
         F.when(ok, round_even(f + half)).alias("upper"))
 
 
+def forecast_with_interval(scored: DataFrame) -> DataFrame:
+    """Per series: the forecast with its interval, confidence label and history."""
+    s = _series_summary(scored)
+    f = F.greatest(F.col("_last_pred"), F.lit(0.0))
+    half, ok = 1.96 * F.col("_ysd"), F.col("training_months") >= 3
+    rel, lab = confidence_label(F.col("_mae"), F.col("_ymean"), F.col("training_months"))
+    return s.select(
+        *SERIES, "forecast_month", round_even(f).alias("predicted_amount"),
+        F.when(ok, round_even(F.greatest(F.lit(0.0), f - half))).alias("lower"),
+        F.when(ok, round_even(f + half)).alias("upper"),
+        rel.alias("relative_error"), lab.alias("confidence"),
+        rounded(exact_mean(F.col("_tsum"), F.col("training_months"))).alias("historical_average"),
+        "training_months")
+
+
 def stand_in_scored(ledger: DataFrame, categories: DataFrame, trainable_only: bool) -> DataFrame:
     from ledgerspark.operators.monthly import forecast_frame, monthly_category_stats
     if trainable_only:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,33 @@ FORECAST_COLUMNS = ["user_id", "category", "predicted_amount", "confidence", "me
 class ForestForecaster:
     """Fitted per-category forests with the scaling values they were trained on."""
 
-    def __init__(self, models, scaling: DataFrame, training_rows: DataFrame):
+    def __init__(self, models, scaling: DataFrame, training_rows: DataFrame | None = None):
         self.models = models
         self.scaling = scaling
         self.training_rows = training_rows
 
+    def predict(self, features: DataFrame) -> DataFrame:
+        return forecasters.predict_forests(features, self.scaling, self.models)
+
     def save(self, path: str) -> None:
         forecasters.save_forests(self.models, self.scaling, path)
 
 
+class LinearForecaster:
+    """Per-category least-squares coefficients with the scaling values they were trained on."""
+
+    def __init__(self, coefficients: DataFrame, scaling: DataFrame, training_rows: DataFrame | None = None):
+        self.coefficients = coefficients
+        self.scaling = scaling
+        self.training_rows = training_rows
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        return forecasters.predict_linear(features, self.scaling, self.coefficients)
+
+    def save(self, path: str) -> None:
+        forecasters.save_linear(self.coefficients, self.scaling, path)
+
+
 def training_rows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Feature rows of trainable series, written once for the fits that read them."""
     return materialize(monthly.trainable_features(ledger, categories))
@@ -50,18 +69,37 @@ def train_forest(ledger: DataFrame, categories: DataFrame, params: dict | None =
     return ForestForecaster(models, scaling, train)
 
 
-def forest_fit_report(model: ForestForecaster) -> DataFrame:
-    """In-sample fit per category of a trained forest forecaster."""
-    scored = forecasters.predict_forests(model.training_rows, model.scaling, model.models)
+def fit_report(model: ForestForecaster | LinearForecaster) -> DataFrame:
+    """In-sample fit per category of a forecaster trained in this run."""
+    scored = model.predict(model.training_rows)
     return forecasters.fit_metrics(scored).select("category", "n_rows", "n_features", "mae",
                                                    "rmse", "r2")
 
 
-def train_linear(ledger: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(coefficients, scaling) of the pooled least-squares forecasters."""
+def train_linear(ledger: DataFrame, categories: DataFrame) -> LinearForecaster:
+    """The pooled least-squares forecasters."""
     train = training_rows(ledger, categories)
     scaling = materialize(monthly.standardize_features(train))
-    return forecasters.fit_linear(train, scaling), scaling
+    return LinearForecaster(materialize(forecasters.fit_linear(train, scaling)), scaling, train)
+
+
+def load_forecaster(spark: SparkSession, kind: str, path: str, categories: DataFrame
+                    ) -> ForestForecaster | LinearForecaster:
+    """A saved forecaster, ready to predict."""
+    if kind == "linear_regression":
+        return LinearForecaster(*forecasters.load_linear(spark, path))
+    return ForestForecaster(*forecasters.load_forests(spark, path, [c[1] for c in category_list(categories)]))
+
+
+def forecast_with_intervals(ledger: DataFrame, categories: DataFrame,
+                            models: dict[str, ForestForecaster | LinearForecaster]) -> DataFrame:
+    """Every series' forecast by each model type, with an interval and a confidence label."""
+    frame = materialize(monthly.forecast_frame(monthly.monthly_category_stats(ledger, categories)))
+    parts = [fc.forecast_with_interval(model.predict(frame)).select(
+        *SERIES, F.lit(kind).alias("model_type"), "forecast_month", "predicted_amount", "lower", "upper",
+        "relative_error", "confidence", "historical_average", "training_months")
+        for kind, model in models.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def forecast_all_categories(ledger: DataFrame, users: DataFrame, categories: DataFrame,
@@ -74,7 +112,7 @@ def forecast_all_categories(ledger: DataFrame, users: DataFrame, categories: Dat
     if model is not None and model.models:
         # Each category's forest reads these rows; stored, they are computed once.
         frame = materialize(monthly.forecast_frame(monthly.monthly_category_stats(ledger, categories)))
-        scored = forecasters.predict_forests(frame, model.scaling, model.models)
+        scored = model.predict(frame)
         mb = forecasters.model_branch(scored)
         j = fb.join(mb, SERIES, "left")
     else:

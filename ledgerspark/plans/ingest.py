@@ -18,6 +18,7 @@ from ledgerspark.operators import categorizer
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.operators.ingest import as_ledger_rows, new_records, quarantine
 from ledgerspark.schema import LEDGER, OTHER
+from ledgerspark.session import materialize, path_exists
 from ledgerspark.sources.postings import validated
 
 
@@ -49,16 +50,10 @@ def categorised_rows(accepted: DataFrame, model: nb.NaiveBayesModel) -> DataFram
 def ingest(postings: DataFrame, stored_ids: DataFrame,
            model: nb.NaiveBayesModel) -> tuple[DataFrame, DataFrame]:
     """(new ledger rows, rejected records) for records not yet stored."""
-    v = validated(new_records(postings, stored_ids))
+    v = materialize(validated(new_records(postings, stored_ids)))  # each body is parsed once
     return categorised_rows(v.where("accepted"), model), quarantine(v)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def append_once(df: DataFrame, path: str, key: str) -> int:
     """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` lacks.
 
@@ -67,7 +62,7 @@ def append_once(df: DataFrame, path: str, key: str) -> int:
     read one fixed input even if an executor is lost mid-way.
     """
     spark = df.sparkSession
-    if _exists(spark, path):
+    if path_exists(spark, path):
         held = spark.read.parquet(path).select(key)
         df = df.join(held, key, "left_anti")
     staged = path.rstrip("/") + f".staging-{uuid.uuid4().hex}"
@@ -93,12 +88,12 @@ def run_ingest(spark: SparkSession, postings: DataFrame, ledger: DataFrame,
     """
     ledger_path = os.path.join(target, "ledger")
     stored = ledger.select("id")
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         stored = stored.unionByName(spark.read.parquet(ledger_path).select("id"))
     model = seed_categorizer(phrases)
     rows, rejected = ingest(postings, stored, model)
     append_once(rows.select(*LEDGER.fieldNames()), ledger_path, "id")
     append_once(rejected, os.path.join(target, "quarantine"), "record_id")
-    if not _exists(spark, ledger_path):
+    if not path_exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER)
     return spark.read.schema(LEDGER).parquet(ledger_path)
