@@ -174,6 +174,10 @@ def forecast_features(spark, folder):
     return monthly.forecast_features(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
 
 
+def forecast_features_v2(spark, folder):
+    return monthly.forecast_features_v2(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
 def trainable_series(spark, folder):
     return monthly.trainable_series(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
 

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import as_double, exact_mean, exact_sum, is_finite, round_even, rounded
-from ledgerspark.operators.cashflow import category_list
+from ledgerspark.operators.cashflow import category_list, label
 from ledgerspark.schema import INCOME
 
 STATS = ["total_spent", "transaction_count", "avg_amount", "std_amount",
@@ -123,6 +123,31 @@ def forecast_features(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     return f.select("user_id", "category", "month_start", *feature_names(), "target")
 
 
+def forecast_features_v2(ledger: DataFrame, categories: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """34 features and the target per (user, category, month with 6 earlier months), over absolute amounts.
+
+    Unlike ``forecast_features``, rows of both signs count, and rows without a
+    label count as Other. There are five statistics per lag instead of seven.
+    """
+    names = [c[1] for c in category_list(categories)]
+    a, n, w = F.abs(F.col("amount")), F.count(F.lit(1)), _w()
+    stats = (ledger.where(is_finite(F.col("amount"))).withColumn("category", label())
+             .where(F.col("category").isin(names))
+             .groupBy(*SERIES, month_start(F.col("date")).alias("month_start")).agg(
+                 rounded(exact_sum(a)).alias("total_spent"), n.cast("double").alias("transaction_count"),
+                 _dec_mean(a, n).alias("avg_amount"), _dec_mean(F.weekday("date"), n).alias("avg_day_of_week"),
+                 _dec_mean(F.dayofmonth("date"), n).alias("avg_day_of_month")))
+    lags = [F.lag(s, k).over(w).alias(f"lag{k}_{s}") for k in range(lookback, 0, -1)
+            for s in stats.columns[3:]]
+    m = F.month("month_start")
+    recent = exact_mean(exact_sum(F.col("total_spent"), over=w.rowsBetween(-3, -1)), F.lit(3))
+    return stats.select(
+        *SERIES, "month_start", *lags, F.sin(2 * math.pi * m / 12).alias("month_sin"),
+        F.cos(2 * math.pi * m / 12).alias("month_cos"), m.alias("month"),
+        as_double(recent).alias("recent_average"), F.col("total_spent").alias("target"),
+        F.row_number().over(w).alias("_seq")).where(F.col("_seq") > lookback).drop("_seq")
+
+
 def trainable_series(ledger: DataFrame, categories: DataFrame,
                      stats: DataFrame | None = None) -> DataFrame:
     """Whether each (user, category) series is long and varied enough to fit a model."""
