@@ -85,11 +85,45 @@ def test_language_model_learns_pairs_and_is_normalised():
     counts = np.zeros((6, 6))
     counts[0, 1] = counts[1, 2] = counts[2, 0] = 500
     counts[3:, 3:] = 20
-    table = language_model.train(counts)
+    context, target, bias = language_model.train(counts)
+    sums = language_model.log_sums(context, target, bias)
+    table = (context @ target.T + bias - sums[:, None]) / math.log(10)
     assert np.allclose((10**table).sum(1), 1)
     assert table[0, 1] > math.log10(0.8) and table[1, 2] > math.log10(0.8)
 
 
+def test_language_model_learns_pairs_of_words_beyond_the_most_frequent(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=7)) + "x" for _ in range(3000)]
+    pairs = [f"{a} {b}" for a, b in zip(words[::2], words[1::2])]
+    texts = [" ".join(rng.sample(pairs, 1000)) for _ in range(60)]
+    true = " ".join(pairs)
+    false = " ".join(f"{a} {b}" for a, b in zip(words[::2], words[3::2] + words[1:2]))
+    rows = language_model.text_scores(documents(spark, [true, false, *texts]), F.col("doc_id") < 2)
+    scores = {r.doc_id: r.score for r in rows.collect()}
+    # The same words in other pairs: less likely by a factor of ten a pair at least.
+    assert scores[0] > scores[1] + len(pairs)
+
+
+def test_word_probabilities_add_up_to_one():
+    rng = np.random.default_rng(3)
+    words = [b"", *(b"%dx" % i for i in range(2000))]
+    known = language_model.vocabulary(words, np.full(len(words), 50.0))
+    draw = lambda *shape: rng.normal(0, 0.5, shape).astype(np.float32)
+    classes, own = known.classes, len(known.share)
+    context, target, bias = draw(classes + own, 8), draw(classes, 8), draw(classes)
+    model = language_model.Model(context, language_model.log_sums(context, target, bias), target, bias,
+                                 draw(own, 8), draw(own))
+    rare = np.arange(language_model.ALONE, language_model.SHARED)
+    for before in (b"", b"7x", b"1999x"):
+        _, first, row = known.find([before])
+        _, group, rows = known.find(words)
+        group, rows = np.append(group, rare), np.append(rows, np.full(len(rare), -1))
+        total = sum(np.exp(language_model.pair_scores(model, known, np.append(first, g), np.append(row, r))[0])
+                    for g, r in zip(group, rows))
+        assert total == pytest.approx(1, abs=1e-3)
+
+
 def test_quality_scores_on_held_out_documents(spark):
     rng = random.Random(1)
     good = {i: rng.random() < 0.7 for i in range(400)}
