@@ -2,9 +2,10 @@
 
 A byte-pair vocabulary packs ordinary writing into three to five characters a
 token. Random keys hold no frequent pieces, so they need a token for every one
-or two characters. Strings of mixed letters and digits with such a low ratio are
-reported, unless they are known not to be secrets: digests, UUIDs and plain
-numbers.
+or two characters. Strings with such a low ratio are reported if they hold digits
+or a capital right after a small letter, unless they are known not to be secrets:
+digests, UUIDs and plain numbers. Letters of one case are left out, as long words
+of some languages tokenise as badly as random ones.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ KINDS = ("assign", "access", "hex", "random")
 #: Every match of the first pattern contains one of these, whatever its case.
 WORDS = (b"passw", b"secret", b"token", b"api")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What random keys hold and long words don't.
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 #: Strings of random look that are no secrets: MD5, SHA-1 and SHA-2 digests, UUIDs, numbers.
 HARMLESS = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                       r"|[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}|[0-9+/_=-]+)", re.IGNORECASE)
@@ -57,7 +60,7 @@ def find(text: str, raw: bytes, encoding: tiktoken.Encoding, ratio: float) -> li
                 found.append((m.start(), number, m.end()))
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or HARMLESS.fullmatch(word) or not re.search("[0-9]", word):
+        if HARMLESS.fullmatch(word) or not MIXED.search(word):
             continue
         tokens = sum(len(encoding.encode_ordinary(word[i:i + PIECE])) for i in range(0, len(word), PIECE))
         if len(word) < ratio * tokens:

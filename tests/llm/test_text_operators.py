@@ -63,6 +63,16 @@ def test_secrets(spark):
     assert found[5] == [("random", 4, 24)]
 
 
+def test_random_keys_without_digits_are_secrets():
+    with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = secret_scan.vocabulary(file.read())
+    # The keys are made up for the test.
+    for key in ("qXvRtKpWzLmJcYdB", "hGfZ/kQwN+xUvTjRbMsE"):
+        assert secret_scan.find(f"see {key}.", b"", encoding, 2.2) == [(4, 3, 4 + len(key))]
+    for word in ("getElementsByClassName", "Wahrscheinlichkeitsrechnung", "INTERNATIONALIZATION"):
+        assert secret_scan.find(word, b"", encoding, 2.2) == []
+
+
 def test_language_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HELD", 20)
     texts = [*ODD, *[prose(i, 80) for i in range(20, 60)]]
