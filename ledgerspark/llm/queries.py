@@ -58,9 +58,12 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list what each page's record holds."""
+    """Archive all pages, read the archives back, and list what each page's record holds.
+
+    Responses of more than 4 KiB are archived in segments, which keeps records small.
+    """
     path = work_dir(spark, "warc")
-    warc.write_warc(read(spark, folder, "pages"), path)
+    warc.write_warc(read(spark, folder, "pages"), path, segment=2**12)
     return warc.read_warc(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import language_model, piece_lattice, quality_rules, secret_scan, token_files, warc
+from ledgerspark.llm import language_model, piece_lattice, quality_rules, queries, secret_scan, token_files, warc
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -184,6 +184,17 @@ def test_warc_round_trip(spark, tmp_path):
         assert row.payload == (payload if first == i else None)
 
 
+def test_pages_are_archived_in_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "work_dir", lambda *_: str(tmp_path / "archive"))
+    page = "<p>" + prose(4, 1500)
+    spark.createDataFrame([(1, "u", page), (2, "v", "short")], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    sizes = {r.page_id: r.payload_bytes for r in queries.warc_round_trip(spark, str(tmp_path)).collect()}
+    assert sizes == {1: len(page.encode()), 2: 5}
+    archives = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "archive").glob("*.gz"))
+    assert b"WARC-Type: continuation" in archives
+
+
 def test_a_missing_segment_is_an_error(spark, tmp_path):
     records = list(warc.page_records(1, "u", b"p" * 9000, None, 2000, 500))
     (tmp_path / "part.gz").write_bytes(gzip.compress(b"".join(r + warc.END for r in records if b"Number: 3" not in r)))
