@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontaminate, language_model, piece_lattice, quality_rules, token_files, warc
+from ledgerspark.llm import decision_list, decontaminate, language_model, piece_lattice, quality_rules, token_files, warc
 from ledgerspark.llm import exact_copies as copies
 from ledgerspark.llm import repeated_text as repeats
 from ledgerspark.llm import secret_scan as credentials
@@ -98,3 +98,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in documents, and where."""
     return decontaminate.leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether fixed limits and learned rules keep it."""
+    return decision_list.rule_verdicts(read(spark, folder, "documents"), read(spark, folder, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
