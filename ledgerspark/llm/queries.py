@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decision_list, decontaminate, language_model, piece_lattice, quality_rules, token_files, warc
+from ledgerspark.llm import (decision_list, decontaminate, language_model, lexical_search, piece_lattice,
+                             quality_rules, token_files, warc)
 from ledgerspark.llm import exact_copies as copies
 from ledgerspark.llm import repeated_text as repeats
 from ledgerspark.llm import secret_scan as credentials
@@ -104,3 +105,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether fixed limits and learned rules keep it."""
     return decision_list.rule_verdicts(read(spark, folder, "documents"), read(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.best_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), most=10)
