@@ -23,8 +23,9 @@ from ledgerspark.sources.tables import load_ledger as _load_ledger
 from ledgerspark.plans import budget
 from ledgerspark.plans import ingest as ingest_plan
 from ledgerspark.plans import training
-from ledgerspark.session import materialize, path_exists, work_dir
+from ledgerspark.session import materialize, work_dir
 from ledgerspark.sources import synthetic, versions
+from ledgerspark.sources.id_buckets import IdBuckets
 from ledgerspark.sources.tables import read_table, stream_path
 from ledgerspark.streaming import ledger_streams
 
@@ -303,6 +304,11 @@ def keyword_categorize(spark, folder):
                                           categorizer.keyword_model(spark))
 
 
+def _stored(spark, folder, name, target):
+    """The table ``name`` as jobs have changed it under ``target``, by default as it lies in ``folder``."""
+    return IdBuckets(os.path.join(target, name), _t(spark, folder, name))
+
+
 # -- intake, registration, export and the training log ---------------------------
 
 def validate_transactions(spark, folder):
@@ -318,15 +324,11 @@ def history_union(spark, folder):
 
 
 def append_ledger(spark, folder, target=None):
-    """Append accepted new records to a ledger part under ``target``; return the whole ledger."""
-    ledger = _t(spark, folder, "ledger")
-    target = target or work_dir(spark, "append_ledger")
-    part = os.path.join(target, "ledger_append")
-    rows = ingest.append_rows(_t(spark, folder, "postings_raw"), ledger)
-    ingest_plan.append_once(rows.select(*S.LEDGER.fieldNames()), part, "id")
-    appended = spark.read.schema(S.LEDGER).parquet(part) if path_exists(spark, part) \
-        else spark.createDataFrame([], S.LEDGER)
-    return ledger.unionByName(appended)
+    """Append accepted new records to the ledger stored under ``target``; return the whole ledger."""
+    table = _stored(spark, folder, "ledger", target or work_dir(spark, "append_ledger"))
+    postings = _t(spark, folder, "postings_raw")
+    table.put(ingest.append_rows(postings, table.near(postings.select(F.col("record_id").alias("id")))))
+    return table.read()
 
 
 def ingest_postings(spark, folder, target=None):
@@ -369,45 +371,41 @@ def backfill_categories(spark, folder, target=None):
 
     A later run on the same ``target`` continues from the ledger stored there.
     """
-    path = os.path.join(target or work_dir(spark, "backfill_categories"), "ledger")
-    ledger = versions.latest(spark, path, _t(spark, folder, "ledger"))
-    model = nb.fit(_training_table(spark, folder))
-    fills = materialize(categorizer.backfill(ledger, model))
-    versions.write_next(categorizer.apply_backfill(ledger, fills), path)
+    table = _stored(spark, folder, "ledger", target or work_dir(spark, "backfill_categories"))
+    ledger = table.read()
+    fills = materialize(categorizer.backfill(ledger, nb.fit(_training_table(spark, folder))))
+    table.put(categorizer.apply_backfill(ledger.join(fills.select("id"), "id", "left_semi"), fills))
     return fills
 
 
 # -- repairs of stored tables ----------------------------------------------------
 
 def merge_accounts(spark, folder, target=None):
-    """Merge accounts with one email; store the four changed tables under ``target``.
+    """Merge accounts with one email; store the changed tables under ``target``.
 
-    ``merged_accounts`` there says which account each merged id went to.
+    ``merged_accounts`` there says which account each merged id went to, over all runs.
     """
     target = target or work_dir(spark, "merge_accounts")
-
-    def stored(name):
-        return os.path.join(target, name)
-
-    users, ledger, budgets = (versions.latest(spark, stored(name), _t(spark, folder, name))
-                              for name in ("app_users", "ledger", "budgets"))
+    users_path, record_path = (os.path.join(target, name) for name in ("app_users", "merged_accounts"))
+    users = versions.latest(spark, users_path, _t(spark, folder, "app_users"))
+    owned = {name: _stored(spark, folder, name, target) for name in ("ledger", "budgets")}
     survivors = materialize(repairs.surviving_accounts(users))
     merged = materialize(repairs.merged_ids(users, survivors))
-    versions.write_next(merged, stored("merged_accounts"))
-    for name, rows in (("ledger", ledger), ("budgets", budgets)):
-        versions.write_next(repairs.with_new_owners(rows, merged), stored(name))
-    versions.write_next(users.join(merged, users["id"] == merged["merged_id"], "left_anti"),
-                        stored("app_users"))
-    return repairs.account_sizes(survivors, versions.latest(spark, stored("ledger"), ledger),
-                                 versions.latest(spark, stored("budgets"), budgets))
+    earlier = versions.latest(spark, record_path, merged.limit(0))
+    versions.write_next(repairs.all_merges(earlier, merged), record_path)
+    for table in owned.values():
+        table.put(repairs.with_new_owners(table.read(), merged))
+    versions.write_next(users.join(merged, users["id"] == merged["merged_id"], "left_anti"), users_path)
+    return repairs.account_sizes(survivors, owned["ledger"].read(), owned["budgets"].read())
 
 
 def standardize_labels(spark, folder, target=None):
     """Give labels that are variants of a standard category its name; list the changed rows."""
-    path = os.path.join(target or work_dir(spark, "standardize_labels"), "ledger")
-    ledger, categories = versions.latest(spark, path, _t(spark, folder, "ledger")), _t(spark, folder, "categories")
-    versions.write_next(repairs.with_standard_labels(ledger, categories), path)
-    return repairs.label_variants(ledger, categories)
+    table = _stored(spark, folder, "ledger", target or work_dir(spark, "standardize_labels"))
+    ledger, categories = table.read(), _t(spark, folder, "categories")
+    variants = materialize(repairs.label_variants(ledger, categories))
+    table.put(repairs.with_standard_labels(ledger, categories))
+    return variants
 
 
 # -- streams -------------------------------------------------------------------

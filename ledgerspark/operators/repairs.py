@@ -37,14 +37,24 @@ def merged_ids(users: DataFrame, survivors: DataFrame) -> DataFrame:
             .groupBy("merged_id").agg(F.min("user_id").alias("user_id")))
 
 
-def with_new_owners(rows: DataFrame, merged: DataFrame) -> DataFrame:
+def all_merges(earlier: DataFrame, merged: DataFrame) -> DataFrame:
+    """Earlier and new (merged_id, user_id); accounts that went to one merged now follow it."""
+    return with_owners(earlier, merged).unionByName(merged)
+
+
+def with_owners(rows: DataFrame, merged: DataFrame, how: str = "left") -> DataFrame:
     """``rows`` with user_id replaced where its account was merged; all else as it was."""
     moved = merged.select(F.col("merged_id").alias("_merged"), F.col("user_id").alias("_owner"))
-    j = rows.join(moved, F.col("user_id") == F.col("_merged"), "left")
+    j = rows.join(moved, F.col("user_id") == F.col("_merged"), how)
     return j.select(*[F.coalesce("_owner", "user_id").alias(c) if c == "user_id" else F.col(c)
                       for c in rows.columns])
 
 
+def with_new_owners(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of merged accounts, each with the account that it now belongs to."""
+    return with_owners(rows, merged, "inner")
+
+
 def account_sizes(survivors: DataFrame, ledger: DataFrame, budgets: DataFrame) -> DataFrame:
     """Surviving accounts with the number of transactions and budgets that each owns."""
     out = survivors
@@ -74,6 +84,5 @@ def label_variants(ledger: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def with_standard_labels(ledger: DataFrame, categories: DataFrame) -> DataFrame:
-    """The ledger with variants replaced by the standard names."""
-    label = F.col("category")
-    return ledger.withColumn("category", F.coalesce(standard_label(label, categories), label))
+    """The rows whose label is a variant, each with the standard name."""
+    return ledger.withColumn("category", standard_label(F.col("category"), categories)).where("category is not null")

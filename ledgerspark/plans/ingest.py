@@ -1,15 +1,13 @@
 """The categorised intake of raw postings, and the writers that make it run once.
 
-Re-runs are harmless because every writer appends only ids that the target
-table does not hold yet; the anti join against the target's ids is a
-shuffle of ids only. The categoriser is a small fitted table (at most
-5,000 terms per class) and is broadcast to the scoring join.
+Re-runs are harmless because records are stored by id, and a copy replaces a
+stored record only if it arrived earlier. The categoriser is a small fitted
+table (at most 5,000 terms per class) and is broadcast to the scoring join.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import categorizer
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.operators.ingest import as_ledger_rows, new_records, quarantine
-from ledgerspark.schema import LEDGER, OTHER
-from ledgerspark.session import materialize, path_exists
+from ledgerspark.schema import LEDGER, OTHER, QUARANTINE
+from ledgerspark.session import materialize
+from ledgerspark.sources.id_buckets import IdBuckets, near
 from ledgerspark.sources.postings import validated
 
 
@@ -54,46 +53,30 @@ def ingest(postings: DataFrame, stored_ids: DataFrame,
     return categorised_rows(v.where("accepted"), model), quarantine(v)
 
 
-def append_once(df: DataFrame, path: str, key: str) -> int:
-    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` lacks.
+def intake_tables(spark: SparkSession, target: str) -> tuple[IdBuckets, IdBuckets]:
+    """The appended ledger rows and the rejected records stored under ``target``."""
+    return (IdBuckets(os.path.join(target, "ledger"), spark.createDataFrame([], LEDGER)),
+            IdBuckets(os.path.join(target, "quarantine"), spark.createDataFrame([], QUARANTINE), "record_id"))
 
-    Returns the number of rows appended. The candidate rows are written to
-    a staging folder beside the table first, so the anti join and the write
-    read one fixed input even if an executor is lost mid-way.
+
+def store_records(postings: DataFrame, ledger: DataFrame, model: nb.NaiveBayesModel, target: str) -> None:
+    """Validate, score and store the records of ``postings`` that ``ledger`` lacks.
+
+    A record seen before is stored again only if this copy arrived earlier. Of the
+    ledger and the stored records, only the buckets with ids of ``postings`` are read.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        held = spark.read.parquet(path).select(key)
-        df = df.join(held, key, "left_anti")
-    staged = path.rstrip("/") + f".staging-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    n = rows.count()
-    if n:
-        rows.write.mode("append").parquet(path)
-    # The staging folder was made by this call under a fresh name; once the
-    # append has finished nothing reads it any more.
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(staged)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-    return n
+    rows_table, rejected_table = intake_tables(postings.sparkSession, target)
+    ids = postings.select(F.col("record_id").alias("id"))
+    rows, rejected = ingest(postings, near(ledger.select("id"), ids), model)
+    rows_table.put_earliest(rows, "created_at")
+    rejected_table.put_earliest(rejected, "received_at")
 
 
 def run_ingest(spark: SparkSession, postings: DataFrame, ledger: DataFrame,
                phrases: DataFrame, target: str) -> DataFrame:
-    """Ingest into ``target``/ledger and ``target``/quarantine; return the appended table.
+    """Ingest into the tables under ``target``; return all ledger rows appended there.
 
-    Records already in ``ledger`` or already appended to the target table
-    are skipped, so the job can be re-run on the same feed and the table
-    holds one row per accepted record.
+    The job can run again on the same feed: each record is stored once, as it first arrived.
     """
-    ledger_path = os.path.join(target, "ledger")
-    stored = ledger.select("id")
-    if path_exists(spark, ledger_path):
-        stored = stored.unionByName(spark.read.parquet(ledger_path).select("id"))
-    model = seed_categorizer(phrases)
-    rows, rejected = ingest(postings, stored, model)
-    append_once(rows.select(*LEDGER.fieldNames()), ledger_path, "id")
-    append_once(rejected, os.path.join(target, "quarantine"), "record_id")
-    if not path_exists(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(ledger_path)
+    store_records(postings, ledger, seed_categorizer(phrases), target)
+    return intake_tables(spark, target)[0].read()

@@ -24,6 +24,8 @@ POSTINGS_RAW = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+QUARANTINE = T.StructType([*POSTINGS_RAW.fields, T.StructField("reject_reason", T.StringType())])
+
 APP_USERS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("email", T.StringType()),

@@ -17,7 +17,7 @@ import pytest
 
 from ledgerspark import jobs
 from ledgerspark import schema as S
-from ledgerspark.sources import versions
+from ledgerspark.sources.id_buckets import IdBuckets
 from ledgerspark.operators.corpus import split_quotas
 from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
 from ledgerspark.operators.categorizer import KEYWORD_PHRASES
@@ -262,7 +262,8 @@ def test_backfill_categories(spark, folder):
     for i, f in fills.items():
         assert f["category"] == f["predicted_category"] == scored[i]["category"]
         assert f["confidence"] == pytest.approx(scored[i]["confidence"], rel=1e-12)
-    stored = versions.latest(spark, os.path.join(target, "ledger"), spark.createDataFrame([], S.LEDGER))
+    given = spark.read.schema(S.LEDGER).parquet(os.path.join(folder, "ledger.parquet"))
+    stored = IdBuckets(os.path.join(target, "ledger"), given).read()
     written = {r["id"]: r for r in stored.collect()}
     assert set(written) == {r[0] for r in LEDGER}
     for r in LEDGER:

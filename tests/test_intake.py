@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.functions.money import as_double, exact, exact_mean
 from ledgerspark.sources.postings import validated
+from ledgerspark.plans.ingest import intake_tables
 from tests.tables import ledger_row, write_tables
 
 T0 = dt.datetime(2025, 12, 1, 8, 0)
@@ -188,7 +189,7 @@ def test_ingest_postings_once(spark, folder):
         else:
             assert r["category"] == r["predicted_category"]
             assert 0 < r["confidence"] <= 1
-    rejected = spark.read.parquet(f"{target}/quarantine").collect()
+    rejected = intake_tables(spark, target)[1].read().collect()
     assert len({r["record_id"] for r in rejected}) + len(want) == len(
         set(_first_deliveries()) - stored)
 

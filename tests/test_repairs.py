@@ -5,14 +5,18 @@ import tempfile
 
 from ledgerspark import jobs
 from ledgerspark import schema as S
+from ledgerspark.operators import repairs
 from ledgerspark.sources import versions
+from ledgerspark.sources.id_buckets import IdBuckets
 from tests.tables import ledger_row, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
 
 
-def stored(spark, target, name):
-    return versions.latest(spark, f"{target}/{name}", spark.createDataFrame([], S.TABLES[name]))
+def stored(spark, folder, target, name):
+    given = spark.read.schema(S.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{target}/{name}"
+    return versions.latest(spark, path, given) if name == "app_users" else IdBuckets(path, given).read()
 
 
 def test_accounts_with_one_email_become_the_first_of_them(spark):
@@ -28,11 +32,23 @@ def test_accounts_with_one_email_become_the_first_of_them(spark):
     columns = ["user_id", "email", "accounts", "transaction_count", "budget_count"]
     first = jobs.merge_accounts(spark, folder, target=target)
     assert sorted(tuple(r) for r in first.select(*columns).collect()) == expected
-    assert {r["id"]: r["user_id"] for r in stored(spark, target, "ledger").collect()} == {1: 3, 2: 3, 3: 42, 4: 9}
-    assert {r["id"] for r in stored(spark, target, "app_users").collect()} == {3, 5, 8, 9}
+    assert {r["id"]: r["user_id"] for r in stored(spark, folder, target, "ledger").collect()} == {1: 3, 2: 3, 3: 42, 4: 9}
+    assert {r["id"] for r in stored(spark, folder, target, "app_users").collect()} == {3, 5, 8, 9}
     again = jobs.merge_accounts(spark, folder, target=target)
     assert sorted(r["transaction_count"] for r in again.collect()) == [0, 0, 1, 2]
     assert {r["accounts"] for r in again.collect()} == {1}
+    assert merges(spark, target) == {7: 3}
+
+
+def merges(spark, target):
+    none = spark.createDataFrame([], "merged_id long, user_id long")
+    return dict(map(tuple, versions.latest(spark, f"{target}/merged_accounts", none).collect()))
+
+
+def test_accounts_merged_before_follow_their_new_owner(spark):
+    earlier = spark.createDataFrame([(7, 3), (9, 8)], "merged_id long, user_id long")
+    merged = spark.createDataFrame([(3, 1)], "merged_id long, user_id long")
+    assert sorted(map(tuple, repairs.all_merges(earlier, merged).collect())) == [(3, 1), (7, 1), (9, 8)]
 
 
 def test_labels_in_other_spellings_get_the_standard_name(spark):
@@ -46,5 +62,5 @@ def test_labels_in_other_spellings_get_the_standard_name(spark):
     assert sorted(tuple(r) for r in found.collect()) == expected and len(expected) >= 2
     assert jobs.standardize_labels(spark, folder, target=target).count() == 0
     changed = {i: name for i, _, name in expected}
-    assert {r["id"]: r["category"] for r in stored(spark, target, "ledger").collect()} == {
+    assert {r["id"]: r["category"] for r in stored(spark, folder, target, "ledger").collect()} == {
         i: changed.get(i, c) for i, c in enumerate(labels)}
