@@ -226,11 +226,10 @@ def ascii_fold(s: pd.Series) -> pd.Series:
 
 
 def folded_lower(df: DataFrame, col: str, out: str) -> DataFrame:
-    """``out`` = lower-cased, accent-folded ``col``; only non-ASCII rows reach Python."""
-    low = F.lower(F.col(col))
+    """``out`` = accent-folded, then lower-cased ``col``; only non-ASCII rows reach Python."""
     non_ascii = F.coalesce(F.regexp_like(F.col(col), F.lit(r"[^\x00-\x7F]")), F.lit(False))
-    plain = df.where(~non_ascii).withColumn(out, low)
-    folded = df.where(non_ascii).withColumn(out, ascii_fold(low))
+    plain = df.where(~non_ascii).withColumn(out, F.lower(F.col(col)))
+    folded = df.where(non_ascii).withColumn(out, F.lower(ascii_fold(F.col(col))))
     return plain.unionByName(folded)
 
 

@@ -47,6 +47,11 @@ def _dec_mean(c: Column, n: Column) -> Column:
     return rounded(exact_mean(exact_sum(c.cast("double")), n))
 
 
+def _whole_mean(c: Column, n: Column) -> Column:
+    """Mean of whole numbers to two places, halves to even."""
+    return round_even(F.sum(c.cast("long")).cast("decimal(30,8)") / n.cast("decimal(20,0)"))
+
+
 def monthly_category_stats(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Seven statistics per (user, standard category, month with flows), rounded to cents."""
     flows = category_flows(ledger, categories)
@@ -57,9 +62,9 @@ def monthly_category_stats(ledger: DataFrame, categories: DataFrame) -> DataFram
         n.alias("transaction_count"),
         _dec_mean(a, n).alias("avg_amount"),
         round_even(F.coalesce(F.stddev_samp(a), F.lit(0.0))).alias("std_amount"),
-        _dec_mean(F.weekday("date"), n).alias("avg_day_of_week"),
-        _dec_mean(F.dayofmonth("date"), n).alias("avg_day_of_month"),
-        _dec_mean(F.weekday("date") >= 5, n).alias("weekend_ratio"),
+        _whole_mean(F.weekday("date"), n).alias("avg_day_of_week"),
+        _whole_mean(F.dayofmonth("date"), n).alias("avg_day_of_month"),
+        _whole_mean(F.weekday("date") >= 5, n).alias("weekend_ratio"),
     ))
 
 
@@ -72,21 +77,19 @@ def _with_running(stats: DataFrame) -> DataFrame:
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     last3 = w.rowsBetween(-3, -1)
     last6 = w.rowsBetween(-LOOKBACK, -1)
-    n3 = F.count(F.lit(1)).over(last3)
-
-    def mean(frame, n):
-        return as_double(exact_mean(exact_sum(F.col("total_spent"), over=frame), n))
-
-    expanding, prev3 = mean(earlier, F.count(F.lit(1)).over(earlier)), mean(last3, n3)
-    return (stats
-            .withColumn("_seq", F.row_number().over(w))
-            .withColumn("expanding_average", expanding)
-            .withColumn("_prev3", prev3)
-            .withColumn("trend_ratio", F.when(n3 >= 3, F.col("_prev3")
-                                              / (F.col("expanding_average") + 1e-6))
+    # Sums get columns of their own, so that each is computed once.
+    sums = stats.select(
+        *stats.columns, F.row_number().over(w).alias("_seq"),
+        exact_sum(F.col("total_spent"), over=earlier).alias("_all"),
+        exact_sum(F.col("total_spent"), over=last3).alias("_last3"),
+        F.stddev_samp("total_spent").over(last6).alias("rolling_volatility"))
+    before = F.col("_seq") - 1
+    return (sums
+            .withColumn("expanding_average", as_double(exact_mean(F.col("_all"), before)))
+            .withColumn("_prev3", as_double(exact_mean(F.col("_last3"), F.least(before, F.lit(3)))))
+            .withColumn("trend_ratio", F.when(before >= 3, F.col("_prev3") / (F.col("expanding_average") + 1e-6))
                         .otherwise(F.lit(1.0)))
-            .withColumn("rolling_volatility",
-                        F.stddev_samp(F.col("total_spent")).over(last6)))
+            .drop("_all", "_last3"))
 
 
 def rolling_month_stats(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -135,8 +138,8 @@ def forecast_features_v2(ledger: DataFrame, categories: DataFrame, lookback: int
              .where(F.col("category").isin(names))
              .groupBy(*SERIES, month_start(F.col("date")).alias("month_start")).agg(
                  rounded(exact_sum(a)).alias("total_spent"), n.cast("double").alias("transaction_count"),
-                 _dec_mean(a, n).alias("avg_amount"), _dec_mean(F.weekday("date"), n).alias("avg_day_of_week"),
-                 _dec_mean(F.dayofmonth("date"), n).alias("avg_day_of_month")))
+                 _dec_mean(a, n).alias("avg_amount"), _whole_mean(F.weekday("date"), n).alias("avg_day_of_week"),
+                 _whole_mean(F.dayofmonth("date"), n).alias("avg_day_of_month")))
     lags = [F.lag(s, k).over(w).alias(f"lag{k}_{s}") for k in range(lookback, 0, -1)
             for s in stats.columns[3:]]
     m = F.month("month_start")
