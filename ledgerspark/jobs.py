@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 
-from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, ingest,
+from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, forecasters, ingest,
                                   ledger_rows,
                                   monthly, profile, repairs, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
-from ledgerspark.plans import budget
+from ledgerspark.plans import backtest, budget
 from ledgerspark.plans import ingest as ingest_plan
 from ledgerspark.plans import training
 from ledgerspark.session import materialize, work_dir
@@ -442,6 +442,20 @@ def train_forest_forecaster(spark, folder, target=None):
     return budget.fit_report(model)
 
 
+def train_forest_forecaster_v2(spark, folder, target=None, params=None):
+    """Fit and save the deep forests of each category, and forecast every series with them."""
+    models, forecasts = backtest.fit_deep_forests(_t(spark, folder, "ledger"), _t(spark, folder, "categories"), params)
+    if models:
+        training.publish(spark, target or work_dir(spark, "train_forest_forecaster_v2"),
+                         lambda path: forecasters.save_trees(models, path))
+    return forecasts
+
+
+def backtest_forecasters(spark, folder, test_from=dt.date(2025, 7, 1), **params):
+    """Fit all forecasters on the months before ``test_from`` and compare their errors on later ones."""
+    return backtest.backtest(_t(spark, folder, "ledger"), _t(spark, folder, "categories"), test_from, **params)
+
+
 def train_linear_forecaster(spark, folder, target=None):
     """Fit and save the per-category least-squares forecasters; return the coefficients."""
     model = budget.train_linear(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))

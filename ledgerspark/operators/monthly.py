@@ -32,6 +32,12 @@ def feature_names(lookback: int = LOOKBACK) -> list[str]:
                    "historical_average", "trend_ratio", "volatility"]
 
 
+def feature_names_v2(lookback: int = LOOKBACK) -> list[str]:
+    """The feature columns of ``forecast_features_v2`` (34 for six months)."""
+    lags = [f"lag{k}_{s}" for k in range(lookback, 0, -1) for s in STATS if s not in ("std_amount", "weekend_ratio")]
+    return [*lags, "month_sin", "month_cos", "month", "recent_average"]
+
+
 def category_flows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows that are flows of a standard category: income for Income, expenses otherwise."""
     names = [c[1] for c in category_list(categories)]
