@@ -24,6 +24,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,11 +135,13 @@ class Joins:
 class Dictionary:
     """The ids of words seen so far, kept in one array."""
 
-    def __init__(self, pieces: Pieces, joins: Joins, words: list[tuple[str, np.ndarray]]):
+    def __init__(self, pieces: Pieces, joins: Joins, known: pa.Table):
+        """``known`` has the columns word and ids."""
         self.pieces, self.joins = pieces, joins
-        self.places = {word: i for i, (word, _) in enumerate(words)}
-        self.sizes = np.array([len(ids) for _, ids in words], np.int64)
-        self.ids = np.concatenate([np.empty(0, np.int32), *(ids for _, ids in words)])
+        self.places = {word: i for i, word in enumerate(known.column("word").to_pylist())}
+        lists = known.column("ids").combine_chunks()
+        self.sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many each text has."""
@@ -253,18 +256,28 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 Batches = Iterator[pa.RecordBatch]
 
 
+def slices(part: pa.RecordBatch, size: int = 2**21) -> Batches:
+    """Runs of rows whose texts (second column) hold about ``size`` bytes, or one long text."""
+    ends = np.cumsum(pc.binary_length(part.column(1)).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < part.num_rows:
+        held = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, held + size)))
+        yield part.slice(at, end - at)
+        at = end
+
+
 def _encoder(rows: DataFrame, pieces: Pieces) -> Callable[[Batches], Batches]:
     """A function from (doc_id, data) to (doc_id, ids), with the dictionary of ``rows``."""
-    known = [(word, np.array(ids, np.int32)) for word, ids in encode_words(
-        stored(frequent_words(rows), "piece_lattice"), pieces).collect()]
+    # An Arrow table reaches the tasks as a few buffers, not as many small objects.
+    known = encode_words(stored(frequent_words(rows), "piece_lattice"), pieces).toArrow()
 
     def encode_all(parts: Batches) -> Batches:
         joins = Joins(pieces)
         dictionary = Dictionary(pieces, joins, known)
         for part in parts:
-            for at in range(0, part.num_rows, 512):
-                some = part.slice(at, 512)
-                if len(dictionary.places) > len(known) + REMEMBERED:
+            for some in slices(part):
+                if len(dictionary.places) > known.num_rows + REMEMBERED:
                     dictionary = Dictionary(pieces, joins, known)
                 ids, sizes = dictionary.encode([split(x.as_py().decode("utf-8", "replace")) for x in some.column(1)])
                 ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))

@@ -53,9 +53,7 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token_files")
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         token_files.write_tokens(read(spark, folder, "documents"), file.read(), path, end_id=1)
-    tokens = token_files.read_tokens(spark, path)
-    return token_files.token_starts(tokens).join(token_files.checksums(tokens), "doc_id").select(
-        "doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.located(token_files.read_tokens(spark, path))
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,16 @@ and delta-encoded otherwise, then compressed.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,35 +34,73 @@ LAYOUT = {
 REMEMBERED = 400_000
 
 
+#: What str.split takes for white space, though Unicode and tokenizers don't.
+_SIGNS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(f"(?:\\S|[{_SIGNS}])+")
+
+
+def split(text: str) -> list[str]:
+    """The words of a text, at Unicode white space."""
+    return _WORD.findall(text) if any(sign in text for sign in _SIGNS) else text.split()
+
+
+class Words:
+    """Ids of single words. A word's parts are encoded once, however many words share them."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer)
+        rules = json.loads(tokenizer)
+        first = rules["pre_tokenizer"] or {}
+        first = first.get("pretokenizers", [first])[0]
+        parts = first.get("pattern", {}).get("Regex") if first.get("invert") else None
+        self.parts = regex.compile(parts) if parts else None
+        self.lower = '"Lowercase"' in json.dumps(rules["normalizer"])
+        special = [re.escape(token["content"]) for token in rules["added_tokens"]]
+        self.special = re.compile("|".join(special) or "(?!)")
+        self.ids: dict[str, tuple[int, ...]] = {}
+
+    def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        cut = {word: self._cut(word) for word in words}
+        new = list(set(chain.from_iterable(cut.values())).difference(self.ids))
+        for part, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+            self.ids[part] = tuple(found.ids)
+        return {word: self.ids[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(self.ids.get, parts)))
+                for word, parts in cut.items()}
+
+    def _cut(self, word: str) -> list[str]:
+        """The parts that the tokenizer never joins; words that it may change first stay whole."""
+        if self.parts is None or not word.isascii() or self.special.search(word):
+            return [word]
+        return self.parts.findall(word.lower() if self.lower else word)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int,
                  id_column: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text and write doc_id, ids and n_tokens under ``path``.
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space and never
     joins across it, so each distinct word is encoded once per task and looked up
-    afterwards. ``end_id`` closes each document. Null and empty texts hold only
-    that id. Rows that repeat an id, or have none, are written like others.
+    afterwards. Its special tokens are recognised in texts. ``end_id`` closes each
+    document. Null and empty texts hold only that id. Rows that repeat an id, or
+    have none, are written like others.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("n_tokens", pa.int64())])
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
+        model = Words(tokenizer)
         known: dict[str, tuple[int, ...]] = {}
         for part in parts:
             for at in range(0, part.num_rows, 512):
                 some = part.slice(at, 512)
-                split = [x.as_py().decode("utf-8", "replace").split() for x in some.column(1)]
+                texts = [split(x.as_py().decode("utf-8", "replace")) for x in some.column(1)]
                 if len(known) > REMEMBERED:
-                    known = {}
-                new = list(set(chain.from_iterable(split)).difference(known))
-                for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = tuple(found.ids)
+                    known, model.ids = {}, {}
+                known |= model.encode(set(chain.from_iterable(texts)).difference(known))
                 ids = [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)),
-                                   np.int32) for words in split]
+                                   np.int32) for words in texts]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 starts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))
@@ -76,29 +117,27 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         "file", F.input_file_name())
 
 
-def token_starts(tokens: DataFrame) -> DataFrame:
-    """doc_id, n_tokens and start: the ids of all documents before it in id order.
+def located(tokens: DataFrame) -> DataFrame:
+    """One row per document: doc_id, start, n_tokens and ids_crc32.
 
-    Files are in id order and don't overlap, so counts are summed per file first
-    and then within each file; no task sees more than one file's lengths.
+    start counts the ids of all documents before it in id order, ids_crc32 is the
+    unsigned CRC-32 of its ids as little-endian 32-bit integers. Documents without
+    an id come first. Files are in id order and don't overlap, so counts are summed
+    per file first and then within each file; no task sees more than one file's lengths.
     """
-    rows = tokens.select("doc_id", "n_tokens", "file")
-    files = rows.groupBy("file").agg(F.min("doc_id").alias("least"), F.sum("n_tokens").alias("n"))
-    before = Window.orderBy(F.col("least").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(files, "file").select(
-        "doc_id", "n_tokens",
-        (F.col("offset") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).alias("start"))
-
-
-def checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id and the unsigned CRC-32 of its ids as little-endian 32-bit integers."""
 
     def crc(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sums, pa.int64())],
-                                             ["doc_id", "ids_crc32"])
-
-    return tokens.select("doc_id", "ids").mapInArrow(crc, "doc_id long, ids_crc32 long")
+            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in part.column(3)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(sums, pa.int64())],
+                                             ["file", "doc_id", "n_tokens", "ids_crc32"])
+
+    rows = tokens.select("file", "doc_id", "n_tokens", "ids").mapInArrow(
+        crc, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    files = tokens.groupBy("file").agg(F.min(F.struct("doc_id")).alias("least"), F.sum("n_tokens").alias("n"))
+    before = Window.orderBy("least", "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(files, "file").select(
+        "doc_id", (F.col("offset") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).alias("start"),
+        "n_tokens", "ids_crc32")

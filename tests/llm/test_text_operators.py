@@ -151,20 +151,26 @@ def test_token_files(spark, tmp_path):
     from tokenizers import Tokenizer
 
     path = tokenizer("word_bpe_49k.json")
-    model, texts = Tokenizer.from_file(path), [*ODD, "Don't <b>stop</b> 12 3", "<|endoftext|> x"]
-    model.encode_special_tokens = True
+    texts = [*ODD, "Don't <b>stop</b> 12 3", "<|endoftext|> x", "x<|endoftext|>y,<|startoftext|>", "a\x1cb \x1f\x1e c\x85d\xa0e",
+             "It's they'LL 'so ''s don't, WORD. word;", "Ἀθῆναι ΟΔΟΣ e\u0301 ﬁ"]
+    docs = [*enumerate(texts), (None, "No id."), (None, "Nor this"), (3, "Again 3")]
+    model = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
-        token_files.write_tokens(documents(spark, texts).repartition(4), file.read(), str(tmp_path / "t"), end_id=1)
+        token_files.write_tokens(documents(spark, docs).repartition(4), file.read(), str(tmp_path / "t"), end_id=1)
     tokens = token_files.read_tokens(spark, str(tmp_path / "t"))
-    ids = {r.doc_id: r.ids for r in tokens.collect()}
-    sums = {r.doc_id: r.ids_crc32 for r in token_files.checksums(tokens).collect()}
+    expected = [(i, (*model.encode(text or "", add_special_tokens=False).ids, 1)) for i, text in docs]
+    assert sorted(((r.doc_id, tuple(r.ids)) for r in tokens.collect()), key=str) == sorted(expected, key=str)
+    found = sorted(token_files.located(tokens).collect(), key=lambda r: r.start)
+    assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in found), key=str) == sorted(
+        ((i, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, ids in expected), key=str)
     start = 0
-    for row in token_files.token_starts(tokens).orderBy("doc_id").collect():
-        expected = [*model.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 1]
-        assert ids[row.doc_id] == expected and (row.start, row.n_tokens) == (start, len(expected))
-        assert sums[row.doc_id] == zlib.crc32(np.array(expected, "<u4").tobytes())
-        start += len(expected)
-    assert start == sum(map(len, ids.values()))
+    for row, (doc_id, _) in zip(found, sorted(expected, key=lambda x: (x[0] is not None, x[0] or 0))):
+        assert (row.doc_id, row.start) == (doc_id, start)
+        start += row.n_tokens
+    nothing = str(tmp_path / "nothing")
+    with open(path, encoding="utf-8") as file:
+        token_files.write_tokens(documents(spark, []), file.read(), nothing, end_id=1)
+    assert token_files.located(token_files.read_tokens(spark, nothing)).count() == 0
 
 
 def test_warc_round_trip(spark, tmp_path):
