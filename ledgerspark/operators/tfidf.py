@@ -7,11 +7,15 @@ same job instead of one Spark job per model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerspark.functions import text as text_fn
@@ -93,6 +97,45 @@ def fit_vocabulary(docs: DataFrame, keys: Sequence[str] = (),
     return out.drop("_model") if single else out
 
 
+def weighted_terms(docs: DataFrame, vocab: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` with ``tc`` as array<struct<term, weight>>: the unit-length vector of each row.
+
+    The vocabulary, which must have a size cap, goes to every task. Weights then
+    follow inside the rows, a batch at a time, and no term is shuffled.
+    """
+    known = vocab.select(*keys, "term", "idf").toArrow()
+    keys = list(keys)
+
+    def named(columns: list[pa.Array]) -> pa.Array:
+        """Terms with the names of their models before them."""
+        return pc.binary_join_element_wise(*[pc.cast(c, pa.string()) for c in columns], "\0")
+
+    terms = named([known.column(name).combine_chunks() for name in [*keys, "term"]])
+    idf = known.column("idf").to_numpy()
+
+    def weigh(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            counted = part.column("tc")
+            items = counted.flatten()
+            row = np.repeat(np.arange(len(counted)), counted.value_lengths().fill_null(0).to_numpy())
+            term = pc.struct_field(items, "term")
+            place = pc.index_in(named([*[part.column(name).take(pa.array(row)) for name in keys], term]),
+                                value_set=terms).fill_null(-1).to_numpy()
+            held = place >= 0
+            row, term = row[held], term.filter(pa.array(held))
+            raw = pc.struct_field(items, "count").to_numpy(zero_copy_only=False)[held] * idf[place[held]]
+            length = np.sqrt(np.bincount(row, raw * raw, len(counted)))
+            ends = np.cumsum(np.bincount(row, minlength=len(counted)))
+            vectors = pa.ListArray.from_arrays(
+                pa.array(np.append(0, ends).astype(np.int32)),
+                pa.StructArray.from_arrays([term, pa.array(raw / length[row])], ["term", "weight"]))
+            yield pa.RecordBatch.from_arrays([*[part.column(name) for name in columns], vectors], [*columns, "tc"])
+
+    rows = docs.select(*columns, "tc")
+    vector = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())]))
+    return rows.mapInArrow(weigh, T.StructType([*rows.schema.fields[:-1], T.StructField("tc", vector)]))
+
+
 def vectors(docs: DataFrame, vocab: DataFrame, doc_cols: Sequence[str],
             keys: Sequence[str] = (), carry: Sequence[str] = (),
             broadcast_vocab: bool = False) -> DataFrame:
@@ -103,7 +146,9 @@ def vectors(docs: DataFrame, vocab: DataFrame, doc_cols: Sequence[str],
     """
     keys = list(keys)
     if broadcast_vocab:
-        vocab = F.broadcast(vocab)
+        columns = [*keys, *doc_cols, *carry]
+        weighted = weighted_terms(docs, vocab, keys, columns)
+        return weighted.select(*columns, F.explode("tc").alias("x")).select(*columns, "x.term", "x.weight")
     ex = (docs.select(*keys, *doc_cols, *carry, explode_terms(F.col("tc")))
           .where(F.col("x").isNotNull()))
     ex = ex.select(*keys, *doc_cols, *carry, F.col("x.term").alias("term"),
