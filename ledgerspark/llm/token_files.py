@@ -8,16 +8,14 @@ and delta-encoded otherwise, then compressed.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,39 +42,6 @@ def split(text: str) -> list[str]:
     return _WORD.findall(text) if any(sign in text for sign in _SIGNS) else text.split()
 
 
-class Words:
-    """Ids of single words. A word's parts are encoded once, however many words share them."""
-
-    def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_str(tokenizer)
-        rules = json.loads(tokenizer)
-        first = rules["pre_tokenizer"] or {}
-        first = first.get("pretokenizers", [first])[0]
-        parts = first.get("pattern", {}).get("Regex") if first.get("invert") else None
-        self.parts = regex.compile(parts) if parts else None
-        self.lower = '"Lowercase"' in json.dumps(rules["normalizer"])
-        special = [re.escape(token["content"]) for token in rules["added_tokens"]]
-        self.special = re.compile("|".join(special) or "(?!)")
-        self.ids: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        cut = {word: self._cut(word) for word in words}
-        new = list(set(chain.from_iterable(cut.values())).difference(self.ids))
-        for part, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[part] = tuple(found.ids)
-        return {word: self.ids[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(self.ids.get, parts)))
-                for word, parts in cut.items()}
-
-    def _cut(self, word: str) -> list[str]:
-        """The parts that the tokenizer never joins; words that it may change first stay whole."""
-        if self.parts is None or not word.isascii() or self.special.search(word):
-            return [word]
-        return self.parts.findall(word.lower() if self.lower else word)
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int,
                  id_column: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text and write doc_id, ids and n_tokens under ``path``.
@@ -90,15 +55,20 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("n_tokens", pa.int64())])
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Words(tokenizer)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_str(tokenizer)
         known: dict[str, tuple[int, ...]] = {}
         for part in parts:
             for at in range(0, part.num_rows, 512):
                 some = part.slice(at, 512)
                 texts = [split(x.as_py().decode("utf-8", "replace")) for x in some.column(1)]
                 if len(known) > REMEMBERED:
-                    known, model.ids = {}, {}
-                known |= model.encode(set(chain.from_iterable(texts)).difference(known))
+                    known = {}
+                new = list(set(chain.from_iterable(texts)).difference(known))
+                for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
+                    known[word] = tuple(found.ids)
                 ids = [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)),
                                    np.int32) for words in texts]
                 sizes = np.array([len(x) for x in ids], np.int64)
