@@ -1,9 +1,10 @@
 """Benchmark items that leaked into documents.
 
-Every window of a document that is as long as an item and shares a word run with
-it gets a SimHash. Block tables over the items' fingerprints return every item
-within a given number of differing bits. Those are verified by the exact
-similarity of their weighted word shingles.
+An item can only be similar enough to some window of a document if the document
+holds enough of its word runs. Windows as long as such an item, laid where they
+share a run with it, get a SimHash. Block tables over those items' fingerprints
+return every one within a given number of differing bits, and the exact
+similarity of the weighted word shingles decides.
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ class Items:
     def __init__(self, items: list[tuple[int, bytes]], size: int, radius: int):
         self.size, self.radius = size, radius
         self.blocks = [64 * i // (radius + 1) for i in range(radius + 2)]
-        self.items: list[tuple[int, int, int, Counter, int]] = []  # id, words, shingle size, shingles, print
+        self.items: list[tuple[int, int, Counter, int]] = []  # id, words, shingles, fingerprint
         self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        self.tables: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(radius + 1)]
+        self.keys: list[list[int]] = []  # of each item's fingerprint, one per block
         for item_id, data in items:
             found = words(data)
             if not found:
@@ -66,11 +67,10 @@ class Items:
             width = min(size, len(found))
             hashes = shingles(found, width)
             number, print_ = len(self.items), simhash(hashes)
-            self.items.append((item_id, len(found), width, Counter(hashes.tolist()), print_))
+            self.items.append((item_id, len(found), Counter(hashes.tolist()), print_))
             for offset, h in enumerate(hashes.tolist()):
                 self.places[width][h].append((number, offset))
-            for table, key in zip(self.tables, self._keys(print_)):
-                table[key].append(number)
+            self.keys.append(self._keys(print_))
         self.seen = {}
         for width, places in self.places.items():
             mask = np.zeros(2**22, bool)
@@ -80,10 +80,18 @@ class Items:
     def _keys(self, print_: int) -> list[int]:
         return [print_ >> a & (1 << b - a) - 1 for a, b in zip(self.blocks, self.blocks[1:])]
 
-    def near(self, print_: int) -> set[int]:
-        """Every item within the radius: it agrees in at least one of radius + 1 blocks."""
-        found = {n for table, key in zip(self.tables, self._keys(print_)) for n in table.get(key, ())}
-        return {n for n in found if (self.items[n][4] ^ print_).bit_count() <= self.radius}
+    def block_tables(self, numbers: set[int]) -> list[dict[int, list[int]]]:
+        """For each block, some items by the value of their fingerprint there."""
+        tables = [defaultdict(list) for _ in range(self.radius + 1)]
+        for number in numbers:
+            for table, key in zip(tables, self.keys[number]):
+                table[key].append(number)
+        return tables
+
+    def near(self, print_: int, tables: list[dict[int, list[int]]]) -> set[int]:
+        """Every item in ``tables`` within the radius: it agrees in at least one of radius + 1 blocks."""
+        found = {n for table, key in zip(tables, self._keys(print_)) for n in table.get(key, ())}
+        return {n for n in found if (self.items[n][3] ^ print_).bit_count() <= self.radius}
 
     def search(self, data: bytes, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(item id, first word of its best window, similarity) of each item in a text."""
@@ -94,17 +102,22 @@ class Items:
                 continue
             hashes = shingles(found, width)
             hits = np.flatnonzero(self.seen[width][hashes & np.uint64(2**22 - 1)])
-            windows = {(self.items[n][1], max(0, at - offset)) for at in hits.tolist()
-                       for n, offset in places.get(int(hashes[at]), ())}
+            met, starts = Counter(), defaultdict(set)
+            for at in hits.tolist():
+                here = places.get(int(hashes[at]), ())
+                met.update({n for n, _ in here})
+                for n, offset in here:
+                    starts[n].add(max(0, at - offset))
+            # The similarity to any window is at most the share of an item's runs that occur.
+            likely = {n for n, count in met.items() if count / (self.items[n][1] - width + 1) >= threshold}
+            tables = self.block_tables(likely)
+            windows = {(self.items[n][1], start) for n in likely for start in starts[n]}
             for length, start in windows:
                 window = hashes[start:start + length - width + 1]
                 counted = None
-                for n in self.near(simhash(window)):
-                    item_id, _, of_width, own, _ = self.items[n]
-                    if of_width != width:
-                        continue
+                for n in self.near(simhash(window), tables):
                     counted = counted or Counter(window.tolist())
-                    score = similarity(counted, own)
+                    score = similarity(counted, self.items[n][2])
                     if score >= threshold:
                         best[n] = max(best.get(n, (0.0, 0)), (score, -start))
         for n, (score, start) in best.items():

@@ -132,3 +132,27 @@ def test_leaked_items(spark, monkeypatch):
     assert all(r.similarity == 1 for r in found if r.doc_id != 4)
     assert decontaminate.leaked_items(documents(spark, []), benchmark).count() == 0
     assert decontaminate.leaked_items(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_few_leaked_items_are_missed_or_compared_in_vain():
+    opening = "Which of the following answers is right?"  # shared by all items
+    items = [(i, f"{opening} {prose(i, 80)}".encode()) for i in range(2000)]
+    index = decontaminate.Items(items, size=5, radius=20)
+    compared = []
+    near = index.near
+    index.near = lambda print_, tables: compared.append(sum(map(len, tables))) or near(print_, tables)
+    rng = random.Random(5)
+    expected, found = set(), set()
+    for doc_id in range(150):
+        leaked = items[doc_id][1].split()
+        for _ in range(doc_id % 3):
+            leaked[rng.randrange(len(leaked))] = b"changed"
+        text = b" ".join([prose(5000 + doc_id).encode(), *leaked, prose(6000 + doc_id).encode()])
+        runs = decontaminate.shingles(decontaminate.words(text), 5)
+        for item_id, words, own, _ in index.items[:150]:
+            if any(decontaminate.similarity(Counter(runs[i:i + words - 4].tolist()), own) >= 0.8
+                   for i in range(58, 63)):
+                expected.add((doc_id, item_id))
+        found |= {(doc_id, item_id) for item_id, _, _ in index.search(text, 0.8)}
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 100
+    assert sum(compared) / len(compared) / 21 < 0.01 * len(items)
