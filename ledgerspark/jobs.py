@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 
-from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, forecasters, ingest,
-                                  ledger_rows,
+from ledgerspark.operators import (categorizer, cashflow, classifiers, corpus, forecast, forecasters, habits,
+                                  ingest, ledger_rows,
                                   monthly, profile, repairs, tfidf)
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.tables import load_ledger as _load_ledger
@@ -156,6 +156,18 @@ def approx_distinct_merchants(spark, folder):
     return profile.approx_distinct_merchants(_t(spark, folder, "ledger"))
 
 
+def unusual_transactions(spark, folder):
+    return habits.unusual_transactions(_t(spark, folder, "ledger"))
+
+
+def recurring_payments(spark, folder):
+    return habits.recurring_payments(_t(spark, folder, "ledger"))
+
+
+def compare_with_peers(spark, folder):
+    return habits.compare_with_peers(_t(spark, folder, "ledger"), _t(spark, folder, "categories"))
+
+
 # -- monthly series, features and forecasts -------------------------------------
 
 def category_flows(spark, folder):

@@ -2,7 +2,7 @@
 
 The simple statistics come out of one wide aggregate over a single scan. The
 exact median is found from per-user value counts (amounts repeat, so the
-counted table is far smaller than the ledger) and a bucketed rank search,
+counted table is far smaller than the ledger) and their ranks,
 instead of buffering or sorting every amount of a user in one task.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerspark.functions.money import as_double, exact_mean, exact_sum, is_finite, minus
 from ledgerspark.functions.text import clean_description
 from ledgerspark.operators.cashflow import category_list
+from ledgerspark.operators.ranks import medians
 
 
 def finite_rows(ledger: DataFrame) -> DataFrame:
@@ -78,49 +78,9 @@ def _size_cols():
             _pct("_small").alias("small_transaction_pct")]
 
 
-# Value buckets per doubling of |amount| for the median search: each bucket
-# spans about 2 % of its values, so a bucket holds few distinct amounts.
-MEDIAN_BUCKETS_PER_DOUBLING = 32
-
-
 def exact_median_abs(ledger: DataFrame) -> DataFrame:
-    """Exact median of |amount| per user, from counted distinct values.
-
-    Distinct values are counted per user first. Their counts per value
-    bucket (a log scale, so ordered like the values) give each bucket's rank
-    range; only the one or two buckets holding the middle ranks are sorted
-    value by value. A user with a third of all rows therefore never sorts all
-    of their distinct amounts in one task, only those of two narrow buckets.
-    """
-    v = F.col("v")
-    bucket = F.when(v > 0, F.floor(F.log2(v) * MEDIAN_BUCKETS_PER_DOUBLING)).cast("bigint")
-    counted = (finite_rows(ledger)
-               .groupBy("user_id", F.abs("amount").alias("v"))
-               .agg(F.count(F.lit(1)).alias("c"))
-               .withColumn("b", F.coalesce(bucket, F.lit(-(2 ** 62)))))
-    per_bucket = counted.groupBy("user_id", "b").agg(F.sum("c").alias("bc"))
-    w = Window.partitionBy("user_id").orderBy("b")
-    ranges = (per_bucket
-              .withColumn("hi", F.sum("bc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("lo", F.col("hi") - F.col("bc"))
-              .withColumn("n", F.sum("bc").over(Window.partitionBy("user_id"))))
-    # 0-based ranks of the two middle values; equal for an odd count.
-    r1 = F.floor((F.col("n") - 1) / 2)
-    r2 = F.floor(F.col("n") / 2)
-
-    def holds(r):
-        return (F.col("lo") <= r) & (r < F.col("hi"))
-    targets = ranges.where(holds(r1) | holds(r2)).select(
-        "user_id", "b", F.col("lo").alias("_base"), "n")
-    wv = Window.partitionBy("user_id", "b").orderBy("v")
-    cum = (counted.join(targets, ["user_id", "b"])
-           .withColumn("hi", F.col("_base")
-                       + F.sum("c").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("lo", F.col("hi") - F.col("c")))
-    picked = cum.where(holds(r1) | holds(r2))
-    v1 = F.max(F.when(holds(r1), v))
-    v2 = F.max(F.when(holds(r2), v))
-    return picked.groupBy("user_id").agg(((v1 + v2) / 2.0).alias("median_amount"))
+    """Exact median of |amount| per user."""
+    return medians(finite_rows(ledger), ["user_id"], F.abs("amount"), "median_amount").drop("n")
 
 
 def amount_profile(ledger: DataFrame) -> DataFrame:

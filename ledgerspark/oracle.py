@@ -7,7 +7,7 @@ the same Parquet files and compares the rows.
 
 from __future__ import annotations
 
-from ledgerspark.operators import cashflow, forecast, ingest, monthly, profile
+from ledgerspark.operators import cashflow, forecast, habits, ingest, monthly, profile
 
 
 def reference_sql() -> dict[str, str]:
@@ -27,6 +27,8 @@ def reference_sql() -> dict[str, str]:
         "size_mix": profile.SIZE_MIX_SQL,
         "seasonality_profile": profile.SEASONALITY_PROFILE_SQL,
         "user_profile": profile.USER_PROFILE_SQL,
+        "unusual_transactions": habits.UNUSUAL_TRANSACTIONS_SQL,
+        "compare_with_peers": habits.COMPARE_WITH_PEERS_SQL,
         "category_flows": monthly.CATEGORY_FLOWS_SQL,
         "monthly_category_stats": monthly.MONTHLY_CATEGORY_STATS_SQL,
         "rolling_month_stats": monthly.ROLLING_MONTH_STATS_SQL,
