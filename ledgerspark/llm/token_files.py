@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,8 +30,8 @@ LAYOUT = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size": str(256 * 2**10),
 }
-#: Distinct words whose ids a task remembers at once.
-REMEMBERED = 400_000
+#: Distinct words whose ids a Python process remembers at once, about.
+REMEMBERED = 600_000
 
 
 #: What str.split takes for white space, though Unicode and tokenizers don't.
@@ -42,38 +44,58 @@ def split(text: str) -> list[str]:
     return _WORD.findall(text) if any(sign in text for sign in _SIGNS) else text.split()
 
 
+class WordIds:
+    """The ids of words as bytes, of which the lately met ones are remembered."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def of(self, words: set[str]) -> dict[str, bytes]:
+        """A table that holds all of ``words``."""
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        missing = words.difference(self.known)
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.older]
+        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("i", found.ids).tobytes()
+        return self.known
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One table per Python process, so that its later tasks find the words of earlier ones."""
+    return WordIds(tokenizer)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int,
                  id_column: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text and write doc_id, ids and n_tokens under ``path``.
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space and never
-    joins across it, so each distinct word is encoded once per task and looked up
-    afterwards. Its special tokens are recognised in texts. ``end_id`` closes each
+    joins across it, so a word is encoded when a Python process first meets it and
+    looked up afterwards. Its special tokens are recognised in texts. ``end_id`` closes each
     document. Null and empty texts hold only that id. Rows that repeat an id, or
     have none, are written like others.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("n_tokens", pa.int64())])
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        known: dict[str, tuple[int, ...]] = {}
+        table, end = word_ids(tokenizer), array("i", [end_id]).tobytes()
         for part in parts:
             for at in range(0, part.num_rows, 512):
                 some = part.slice(at, 512)
                 texts = [split(x.as_py().decode("utf-8", "replace")) for x in some.column(1)]
-                if len(known) > REMEMBERED:
-                    known = {}
-                new = list(set(chain.from_iterable(texts)).difference(known))
-                for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = tuple(found.ids)
-                ids = [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)),
-                                   np.int32) for words in texts]
-                sizes = np.array([len(x) for x in ids], np.int64)
+                known = table.of(set(chain.from_iterable(texts)))
+                ids = [b"".join(chain(map(known.__getitem__, words), (end,))) for words in texts]
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))
+                lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([some.column(0), lists, pa.array(sizes)], schema=schema)
 
     # Sorted before encoding: texts are smaller to shuffle than their ids.

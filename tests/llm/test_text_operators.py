@@ -147,6 +147,17 @@ def test_quality_scores_on_held_out_documents(spark):
     assert {r.score for r in quality_rules.quality_scores(documents(spark, ["a"]), labels.limit(0)).collect()} == {0.5}
 
 
+def test_forgotten_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 6)
+    with open(queries.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        table = token_files.WordIds(file.read())
+    for words in ("a few words", "are met", "and some of a few", "come again", "words", "are forgotten", "a few"):
+        known = table.of(set(words.split()))
+        for word in words.split():
+            assert np.frombuffer(known[word], np.int32).tolist() == table.model.encode(word).ids
+        assert len(table.known) + len(table.older) <= 16
+
+
 def test_token_files(spark, tmp_path):
     from tokenizers import Tokenizer
 
