@@ -1,0 +1,10 @@
+"""Operators on the stored tables.
+
+Their functions are sent to the executors by value, so executors need no copy of this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

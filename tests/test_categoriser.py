@@ -17,6 +17,7 @@ import pytest
 
 from ledgerspark import jobs
 from ledgerspark import schema as S
+from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.id_buckets import IdBuckets
 from ledgerspark.operators.corpus import split_quotas
 from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
@@ -284,3 +285,23 @@ def test_keyword_categorize_laws(spark, folder):
     for row in got.values():
         assert row["category"] in classes | {"Other"}
         assert 0 < row["confidence"] <= 1
+
+
+def test_scoring_shuffles_no_terms(spark, folder):
+    model = nb.fit(jobs._training_table(spark, folder))
+    texts = jobs.clean_descriptions(spark, folder)
+    scored = nb.predict(model, texts, ["id"])
+    assert "hashpartitioning" not in scored._jdf.queryExecution().toString()
+    joined = {r["id"]: r for r in nb.predict(model, texts, ["id"], broadcast=False).collect()}
+    for row in scored.collect():
+        other = joined.pop(row["id"])
+        assert (row["names"], row["category"]) == (other["names"], other["category"])
+        assert row["probabilities"] == pytest.approx(other["probabilities"])
+        assert [a["probability"] for a in row["alternatives"]] == pytest.approx(
+            [a["probability"] for a in other["alternatives"]])
+    assert not joined
+
+
+def test_training_text_is_cleaned_once(spark, folder):
+    plan = jobs.training_corpus(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("autopay") == 2  # once for the phrases, once for the ledger
