@@ -50,8 +50,9 @@ def recurring_payments(ledger: DataFrame) -> DataFrame:
     Days are gathered per series; their number is bounded by the calendar.
     """
     series = ["user_id", "merchant"]
-    rows = (_expenses(ledger).select("user_id", merchant(F.col("description")).alias("merchant"), "date",
-                                     (-F.col("amount")).alias("a"))
+    # A filter isn't pushed below a generator, so each text is cleaned once, not again for the filter.
+    name = F.explode_outer(F.array(merchant(F.col("description"))))
+    rows = (_expenses(ledger).select("user_id", name.alias("merchant"), "date", (-F.col("amount")).alias("a"))
             .where(F.col("merchant") != "")
             .groupBy(*series, "date", "a").agg(F.count(F.lit(1)).alias("times")))
     days, gaps, count = F.col("days"), F.col("gaps"), F.size("gaps")

@@ -129,3 +129,8 @@ def test_empty_ledger(spark):
     folder = write_tables(spark, {})
     for job in (jobs.unusual_transactions, jobs.recurring_payments, jobs.compare_with_peers):
         assert job(spark, folder).count() == 0
+
+
+def test_merchants_are_cleaned_once_per_read(spark, folder):
+    plan = jobs.recurring_payments(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("autopay") == plan.count("Relation [") > 0
