@@ -3,7 +3,8 @@
 Every registered user gets the same spending pattern with its own draws.
 All randomness is a hash of the row's keys and the seed, so the ledger is
 reproducible whatever the partitioning, and each executor generates its
-own users' rows: nothing is built on the driver.
+own users' rows: nothing is built on the driver. The users are few bytes but
+many rows to be, so they are dealt out by number and not by size.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ PATTERNS = {
 MAX_ROWS = 100
 _TWO53 = float(2 ** 53)
 
+#: Users whose rows one task generates.
+USERS_PER_TASK = 500
+
 
 def _uniform(seed: int, *keys: Column) -> Column:
     """A uniform draw in (0, 1) from a hash of the seed and the keys."""
@@ -54,15 +58,22 @@ def _normal(seed: int, *keys: Column) -> Column:
     return F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * u2)
 
 
-def _poisson(rate: Column, u: Column) -> Column:
-    """Inverse-CDF Poisson draw for uniform ``u``: the count of k whose CDF stays below u."""
-    start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("cdf"), F.lit(0).alias("k"))
-    return let(u, lambda u: F.aggregate(
-        F.sequence(F.lit(1), F.lit(MAX_ROWS)), start,
-        lambda acc, i: F.struct(
-            (acc["p"] * rate / i).alias("p"),
-            (acc["cdf"] + acc["p"] * rate / i).alias("cdf"),
-            (acc["k"] + F.when(acc["cdf"] < u, 1).otherwise(0)).alias("k")))["k"])
+def _poisson_steps(rate: float) -> list[float]:
+    """The probabilities of at most 0, 1, 2... rows, up to where they stop growing."""
+    p = math.exp(-rate)
+    steps = [p]
+    for k in range(1, MAX_ROWS):
+        p = p * rate / k
+        if steps[-1] + p == steps[-1]:
+            break
+        steps.append(steps[-1] + p)
+    return steps
+
+
+def _poisson(ordinal: Column, u: Column) -> Column:
+    """Inverse-CDF Poisson draw for uniform ``u`` with the rate of the pattern at ``ordinal``."""
+    steps = F.array(*[F.array(*[F.lit(x) for x in _poisson_steps(rate)]) for _, _, rate in PATTERNS.values()])
+    return let(u, lambda u: F.size(F.filter(F.element_at(steps, ordinal + 1), lambda x: x < u)))
 
 
 def synthetic_ledger(users: DataFrame, category_names: list[str], months: int = 24,
@@ -78,12 +89,12 @@ def synthetic_ledger(users: DataFrame, category_names: list[str], months: int =
     """
     start = as_of - dt.timedelta(days=30 * months)
     pats = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("category"),
-                              F.lit(b).alias("base"), F.lit(t).alias("trend"),
-                              F.lit(float(r)).alias("rate"))
-                     for i, (c, (b, t, r)) in enumerate(PATTERNS.items())
+                              F.lit(b).alias("base"), F.lit(t).alias("trend"))
+                     for i, (c, (b, t, _)) in enumerate(PATTERNS.items())
                      if c in category_names])
     season = F.array(*[F.lit(s) for s in SEASON])
-    steps = (users.select(F.col("id").alias("user_id")).distinct()
+    tasks = max(1, math.ceil(users.count() / USERS_PER_TASK))
+    steps = (users.select(F.col("id").alias("user_id")).repartition(tasks, "user_id").distinct()
              .select("user_id", F.explode(pats).alias("p"))
              .select("user_id", "p.*", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
                      .alias("k")))
@@ -93,10 +104,11 @@ def synthetic_ledger(users: DataFrame, category_names: list[str], months: int =
         F.col("base") * F.pow(F.col("trend"), F.col("k"))
         * F.element_at(season, F.month(step_day)) * (1 + noise * _normal(seed, *keys)),
         0.3 * F.col("base"))
-    n = F.greatest(F.lit(1), _poisson(F.col("rate"), _uniform(seed, *keys, F.lit("n"))))
+    n = F.greatest(F.lit(1), _poisson(F.col("ordinal"), _uniform(seed, *keys, F.lit("n"))))
     steps = (steps.withColumn("_day0", step_day).withColumn("_total", total)
              .withColumn("_n", n))
-    rows = steps.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("j"))
+    # Never empty; for explode, a filter on its size would draw the numbers of rows a second time.
+    rows = steps.select("*", F.explode_outer(F.sequence(F.lit(1), F.col("_n"))).alias("j"))
     rkeys = keys + [F.col("j")]
     share = F.when(F.col("_n") == 1, F.col("_total")).otherwise(
         F.col("_total") / F.col("_n") * (0.5 + _uniform(seed, *rkeys, F.lit("share"))))

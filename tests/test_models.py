@@ -13,9 +13,11 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.operators.monthly import feature_names
+from ledgerspark.sources import synthetic
 from tests.compare import data_dir
 from tests.tables import write_tables
 
@@ -122,6 +124,14 @@ def test_synthetic_ledger_is_reproducible(spark):
     assert all(n >= 24 for n in per_month.values())
 
 
+
+def test_synthetic_users_are_dealt_to_several_tasks(spark):
+    users = spark.range(1, 1601)
+    rows = synthetic.synthetic_ledger(users, ["Gas"], months=1)
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("user_id").alias("n")).collect()
+    assert len(tasks) == 4 and sum(r["n"] for r in tasks) == 1600
+
+
 def test_model_store_round_trip(spark):
     folder = data_dir("sf0.001")
     target = os.path.join(str(spark.sparkContext.getCheckpointDir()), "model-store-test")
