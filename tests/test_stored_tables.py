@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import categorizer
 from ledgerspark.session import materialize
 
 
@@ -17,3 +18,19 @@ def test_stored_text_takes_less_disk_than_its_rows(spark):
     size = sum(os.path.getsize(urlparse(f).path) for f in stored.inputFiles())
     assert 0 < size < 20_000 * len(text) / 2
     assert stored.orderBy("id").collect() == rows.orderBy("id").collect()
+
+
+def test_report_scores_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            scored.add(part.num_rows)
+            yield part
+
+    pairs = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "a")], "label string, prediction string")
+    found = {r["label"]: r for r in categorizer.report(pairs.mapInArrow(count, pairs.schema)).collect()}
+    assert scored.value == 4
+    assert [tuple(found[k][c] for c in ("support", "predicted", "correct")) for k in "abc"] == [
+        (2, 2, 1), (1, 2, 1), (1, 0, 0)]
+    assert found["accuracy"]["f1"] == 0.5
