@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from ledgerspark import schema as S
 from ledgerspark.operators import categorizer
 from ledgerspark.session import materialize
+from tests.tables import ledger_row
 
 
 def test_stored_text_takes_less_disk_than_its_rows(spark):
@@ -34,3 +36,20 @@ def test_report_scores_each_row_once(spark):
     assert [tuple(found[k][c] for c in ("support", "predicted", "correct")) for k in "abc"] == [
         (2, 2, 1), (1, 2, 1), (1, 0, 0)]
     assert found["accuracy"]["f1"] == 0.5
+
+
+def test_training_text_is_cleaned_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    labels = ["Gas", "Gas", "Travel", "Income", "Income"]
+    ledger = spark.createDataFrame([ledger_row(i, 1, -5.0, f"shop {i}", label) for i, label in enumerate(labels)],
+                                   S.TABLES["ledger"])
+    phrases = spark.createDataFrame([], S.TABLES["labelled_phrases"])
+    table = categorizer.training_table(phrases, ledger.mapInArrow(count, ledger.schema))
+    assert sorted(r["category"] for r in table.collect()) == ["Gas", "Gas", "Income", "Income"]
+    assert read.value == len(labels)
