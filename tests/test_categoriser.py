@@ -11,16 +11,18 @@ import math
 import os
 import re
 import tempfile
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark import schema as S
 from ledgerspark.operators import naive_bayes as nb
 from ledgerspark.sources.id_buckets import IdBuckets
 from ledgerspark.operators.corpus import split_quotas
-from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS
+from ledgerspark.functions.text import ENGLISH_STOP_WORDS, NOISE_WORDS, clean_description
 from ledgerspark.operators.categorizer import KEYWORD_PHRASES
 from tests.tables import ledger_row, write_tables
 
@@ -305,3 +307,21 @@ def test_scoring_shuffles_no_terms(spark, folder):
 def test_training_text_is_cleaned_once(spark, folder):
     plan = jobs.training_corpus(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("autopay") == 2  # once for the phrases, once for the ledger
+
+
+def test_patterns_add_little_to_the_time_of_cleaning(spark):
+    # Merchant texts made up for the test.
+    text = F.format_string("CHECKCARD %s Quomer Gift-Shop #%s", F.col("id"), F.col("id") % 977)
+    rows = spark.range(400_000, numPartitions=4).select(text.alias("description"))
+
+    def seconds(column):
+        def once():
+            start = time.perf_counter()
+            rows.select(column.alias("x")).write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - start
+        return min(once() for _ in range(4))
+
+    without_patterns = F.lower("description")
+    for word in NOISE_WORDS:
+        without_patterns = F.replace(without_patterns, F.lit(word), F.lit(""))
+    assert seconds(clean_description(F.col("description"))) < 3 * seconds(without_patterns)
